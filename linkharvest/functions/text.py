@@ -14,7 +14,7 @@ JS_NON_SPACE = r"[^\s\p{Z}\x{FEFF}]"
 def split_on_space(col: Column | str) -> Column:
     """Pieces of a string between runs of white space, empty pieces removed (Python ``str.split()``)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.filter(F.split(c, r"[\s\x{1C}-\x{1F}\x{85}\p{Z}]+"), lambda x: x != F.lit(""))
+    return F.filter(F.split(F.coalesce(c, F.lit("")), r"[\s\x{1C}-\x{1F}\x{85}\p{Z}]+"), lambda x: x != F.lit(""))
 
 
 def url_quote_plain(col: Column | str) -> Column:

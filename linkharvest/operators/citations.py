@@ -58,7 +58,7 @@ def links_by_article_count(link_events: DataFrame) -> DataFrame:
     distinct is partially aggregated map-side; a link present in many rows collapses to one row
     per map task before the shuffle.
     """
-    pairs = link_pieces(link_events.select("article", "links").where(F.col("article").isNotNull()), "article")
+    pairs = link_pieces(link_events.select("article", "links"), "article")
     return (
         pairs.groupBy("link")
         .agg(F.count_distinct("article").alias("num_articles"))

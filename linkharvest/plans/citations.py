@@ -108,3 +108,56 @@ def link_crawl_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduler totals: fetched, discarded and scheduled links."""
     return crawl.crawl_counters(crawl.classify_links(_events(spark, data_dir)))
+
+
+# DuckDB statements of the same results, over the table registered as a view named link_events.
+# White space is what Python's str.split() splits on.
+_PIECES_SQL = r"""
+    SELECT now, article, language, link FROM (
+        SELECT now, article, language,
+               unnest(regexp_split_to_array(element, '[\s\x0b\x1c-\x1f\x85\p{Z}]+')) AS link
+        FROM (SELECT now, article, language, unnest(links) AS element FROM link_events)
+    ) WHERE link <> ''
+"""
+
+EDIT_COUNT_SQL = """
+SELECT count(*)::BIGINT AS total
+FROM (SELECT DISTINCT article, editor, delta, comment, language, now, links FROM link_events)
+"""
+
+ARTICLE_COUNT_SQL = "SELECT count(DISTINCT article)::BIGINT AS total FROM link_events"
+
+EDITOR_COUNT_SQL = "SELECT count(DISTINCT editor)::BIGINT AS total FROM link_events"
+
+LANGUAGE_COUNT_SQL = "SELECT count(DISTINCT language)::BIGINT AS total FROM link_events"
+
+ACTIVE_DAYS_SQL = """
+SELECT DISTINCT strftime(make_timestamp(now * 1000), '%Y-%m-%d') AS day FROM link_events ORDER BY day
+"""
+
+CITATIONS_SQL = f"""
+SELECT DISTINCT strftime(make_timestamp(now * 1000), '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS timestamp, article, link
+FROM ({_PIECES_SQL})
+"""
+
+CITATION_COUNT_SQL = f"SELECT count(timestamp)::BIGINT AS total FROM ({CITATIONS_SQL})"
+
+LINKS_BY_ARTICLE_COUNT_SQL = f"""
+SELECT link, count(DISTINCT article)::BIGINT AS num_articles
+FROM ({_PIECES_SQL})
+GROUP BY link
+ORDER BY num_articles DESC, link
+"""
+
+CLASSIFY_LINKS_SQL = r"""
+SELECT article, now, CAST(i - 1 AS INTEGER) AS pos, links[i] AS link,
+       coalesce(regexp_matches(links[i], '^https?://')
+                AND NOT regexp_matches(links[i], '^https?://([^:./]\.)*archive\.example/'), false) AS useful
+FROM (SELECT article, now, links, unnest(generate_series(1, len(links))) AS i FROM link_events)
+"""
+
+CRAWL_COUNTERS_SQL = f"""
+SELECT count_if(useful)::BIGINT AS fetched, count_if(NOT useful)::BIGINT AS discarded,
+       count_if(useful)::BIGINT AS scheduled
+FROM ({CLASSIFY_LINKS_SQL})
+"""

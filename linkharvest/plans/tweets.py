@@ -145,3 +145,37 @@ def feed_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat_ws("/", "topic", F.col("partition").cast("string")).alias("source"), "timestamp"
     )
     return gaps_longer_than(msgs, ["source"], "timestamp", 120)
+
+
+# DuckDB statements of the same results, over the table registered as a view named topic_messages.
+TOPIC_REPLAY_STATS_SQL = """
+SELECT topic, partition, count(*)::BIGINT AS n_deliveries, count(DISTINCT "offset")::BIGINT AS n_messages,
+       (count(*) - count(DISTINCT "offset"))::BIGINT AS n_redelivered,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       (max("offset") - min("offset") + 1 - count(DISTINCT "offset"))::BIGINT AS n_missing
+FROM topic_messages
+GROUP BY topic, partition
+"""
+
+DAILY_TOPIC_LOGS_SQL = """
+SELECT topic, CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*)::BIGINT AS lines,
+       sum(octet_length(value))::BIGINT AS bytes
+FROM topic_messages
+GROUP BY ALL
+"""
+
+DROP_REPLAYED_SQL = """
+SELECT topic, partition, "offset", "timestamp" FROM (
+    SELECT topic, partition, "offset", "timestamp",
+           max("offset") OVER (PARTITION BY topic, partition ORDER BY "timestamp", "offset"
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
+    FROM topic_messages
+) WHERE high_water IS NULL OR "offset" > high_water
+"""
+
+FEED_STALLS_SQL = """
+SELECT source, ts AS last_seen, next_ts AS resumed_at FROM (
+    SELECT source, ts, lead(ts) OVER (PARTITION BY source ORDER BY ts) AS next_ts
+    FROM (SELECT DISTINCT topic || '/' || partition AS source, "timestamp" AS ts FROM topic_messages)
+) WHERE next_ts IS NOT NULL AND epoch_us(next_ts) - epoch_us(ts) > 120000000
+"""

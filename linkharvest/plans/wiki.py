@@ -176,3 +176,21 @@ def wiki_crawl_batches(spark: SparkSession, data_dir: str, sender=None) -> DataF
     batches = crawl.batch_numbered(keyed, ["job", "shard"], WIKI_BATCH_SIZE)
     staged = deliver_batches(spark, batches, work_dir(spark, "wiki_crawl_batches"), sender=sender)
     return staged.select("job", "shard", F.col("batch_no").cast("long"), "size", "first_no", "last_no", "body")
+
+
+# DuckDB statements of the same results, over the tables registered as views.
+MONITORED_EDITS_SQL = """
+SELECT line_id, sender, channel, line, received_at
+FROM edit_notices
+WHERE sender = 'rc-pmtpa' AND channel IN (SELECT channel FROM wiki_channels)
+"""
+
+EDIT_NOTICE_REPLAY_SQL = """
+SELECT line_id, channel_used, regexp_extract(channel_used, '#([^.]*)', 1) AS language, received_at
+FROM (
+    SELECT line_id, received_at,
+           coalesce(channel, CASE WHEN contains(line, 'www.wikidata.example') THEN '#wikidata.wikipedia'
+                                  ELSE '#en.wikipedia' END) AS channel_used
+    FROM edit_notices
+)
+"""

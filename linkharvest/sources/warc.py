@@ -122,9 +122,7 @@ _COLUMNS = [
 
 
 def _frame(rows) -> pd.DataFrame:
-    out = pd.DataFrame(rows, columns=_COLUMNS)
-    out["headers"] = out["headers"].map(lambda h: list(h.items()) if isinstance(h, dict) else None)
-    return out
+    return pd.DataFrame(rows, columns=_COLUMNS)
 
 
 def _frame_table(batches):
@@ -146,7 +144,7 @@ def _open(path: str):
     from pyarrow import fs
 
     filesystem, inner = fs.FileSystem.from_uri(path)
-    raw = filesystem.open_input_stream(inner)
+    raw = filesystem.open_input_stream(inner, compression=None)
     buffered = io.BufferedReader(raw, buffer_size=1 << 20)
     if path.endswith(".gz"):
         return gzip.GzipFile(fileobj=buffered, mode="rb")
