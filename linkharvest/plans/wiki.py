@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linkharvest.operators import crawl, edits, lookups
 from linkharvest.operators.numbering import global_row_number
-from linkharvest.session import prepare_session, work_dir
+from linkharvest.session import cut_lineage, prepare_session, work_dir
 from linkharvest.sinks.delivery import deliver_batches
 from linkharvest.sinks.topics import publish_messages
 from linkharvest.sources.tables import read_table
@@ -98,14 +98,20 @@ def link_events_from_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _staged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairing, staged once: the latency statistics read it several times."""
+    paired = _all_paired(spark, data_dir).select("line_id", "kind", "received_at", "fetched_at")
+    return cut_lineage(paired, spark, "lookup_pairs")
+
+
 def lookup_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt-to-response delays per lookup kind with exact nearest-rank quantiles."""
-    return lookups.lookup_latency(_all_paired(spark, data_dir))
+    return lookups.lookup_latency(_staged_pairs(spark, data_dir))
 
 
 def approx_lookup_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt-to-response delay quantiles per lookup kind from a mergeable sketch."""
-    return lookups.approx_lookup_latency_quantiles(_all_paired(spark, data_dir))
+    return lookups.approx_lookup_latency_quantiles(_staged_pairs(spark, data_dir))
 
 
 def job_notices(notices: DataFrame, channels: DataFrame) -> DataFrame:
@@ -129,7 +135,7 @@ def job_link_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def wiki_link_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Producer job: link events of the monitored human article edits, published as JSON on the
     links topic, with raw notices published on the notice topic; unsent messages are kept."""
-    events = job_link_events(spark, data_dir).drop("received_at")
+    events = cut_lineage(job_link_events(spark, data_dir).drop("received_at"), spark, "wiki_link_events")
     out = work_dir(spark, "wiki_link_event_log")
     event_json = events.select(
         F.lit(WIKI_LINKS_TOPIC).alias("topic"),
