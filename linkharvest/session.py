@@ -112,3 +112,12 @@ def prepare_session(spark: SparkSession) -> None:
     """UTC session time zone and the package shipped to executors: called by every job."""
     use_utc(spark)
     ship_package(spark)
+
+
+def spread_for_python(df):
+    """Spread ``df`` over the cluster's default parallelism before a Python stage when it has
+    fewer partitions than that (small inputs scan as one split); large inputs pass unchanged."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
