@@ -279,3 +279,107 @@ def run_tweet_stream(
 def tweet_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """All records archived so far by :func:`run_tweet_stream`."""
     return spark.read.parquet(f"{out_dir}/emitted").drop("epoch")
+
+
+# --- counters and stalls over event time ----------------------------------------------------
+
+_COUNT_ROWS = "metric string, w long, n long"
+
+
+def _counter_batch(out_dir: str):
+    def process(batch: DataFrame, epoch: int) -> None:
+        batch.select(
+            "metric", (F.unix_seconds(F.col("window.start"))).alias("w"), F.col("count").alias("n")
+        ).write.mode("overwrite").parquet(f"{out_dir}/windows/epoch={epoch}")
+
+    return process
+
+
+def run_counter_stream(
+    spark: SparkSession, source_dir: str, pattern: str, out_dir: str, every: str = "5 minutes",
+    lateness: str = "1 hour", trigger_once: bool = True, interval: str = "1 minute", files_per_trigger: int = 1,
+):
+    """Count firehose lines (and invalid ones) per epoch-aligned window of event time.
+
+    Windows are updated as lines arrive (update mode) and dropped from state once the watermark,
+    ``lateness`` behind the newest line, has passed them; each micro-batch stores the counts of
+    the windows it changed.
+    """
+    prepare_session(spark)
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
+    lines = posts.firehose_posts(file_stream(spark, source_dir, pattern, schema, files_per_trigger))
+    events = lines.select(F.lit("lines").alias("metric"), "received_at").unionByName(
+        lines.where(~F.col("valid")).select(F.lit("invalid").alias("metric"), "received_at")
+    )
+    counts = (
+        events.withWatermark("received_at", lateness)
+        .groupBy(F.window("received_at", every), "metric")
+        .count()
+    )
+    writer = counts.writeStream.outputMode("update").foreachBatch(_counter_batch(out_dir))
+    return _run(writer, out_dir, trigger_once, interval)
+
+
+def _seconds(every: str) -> int:
+    amount, unit = every.split()
+    return int(amount) * {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
+
+
+def counter_stream_output(spark: SparkSession, out_dir: str, base: str = "firehose", every: str = "5 minutes") -> DataFrame:
+    """Cumulative series from the stored window counts: the latest count of each window (counts
+    only grow), idle windows filled, running totals per metric."""
+    step = _seconds(every)
+    stored = _epochs(spark, f"{out_dir}/windows", _COUNT_ROWS)
+    latest = stored.groupBy("metric", "w").agg(F.max("n").alias("n"))
+    per_metric = latest.groupBy("metric").agg(F.min("w").alias("lo"), F.max("w").alias("hi"))
+    everywhere = Window.partitionBy()
+    bounded = per_metric.select("metric", F.min("lo").over(everywhere).alias("lo"), F.max("hi").over(everywhere).alias("hi"))
+    grid = bounded.select("metric", F.explode(F.sequence("lo", "hi", F.lit(step).cast("long"))).alias("w"))
+    filled = grid.join(latest, ["metric", "w"], "left").fillna(0, ["n"])
+    running = Window.partitionBy("metric").orderBy("w").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    series = filled.select("metric", (F.col("w") + step).alias("end_s"), F.sum("n").over(running).cast("bigint").alias("total"))
+    return series.select(
+        "metric",
+        F.timestamp_seconds("end_s").alias("window_end"),
+        "total",
+        F.format_string(f"{base}.%s %d %d", F.col("metric"), F.col("total"), F.col("end_s")).alias("line"),
+    )
+
+
+def _session_batch(out_dir: str):
+    def process(batch: DataFrame, epoch: int) -> None:
+        batch.select(
+            "source", F.col("session_window.start").alias("start"), F.col("last").alias("last")
+        ).write.mode("overwrite").parquet(f"{out_dir}/sessions/epoch={epoch}")
+
+    return process
+
+
+def run_stall_stream(
+    spark: SparkSession, source_dir: str, pattern: str, out_dir: str, gap: str = "120 seconds",
+    lateness: str = "10 minutes", trigger_once: bool = True, interval: str = "1 minute", files_per_trigger: int = 1,
+):
+    """Sessions of deliveries per topic partition: deliveries at most ``gap`` apart share a
+    session; a session is stored once the watermark closes it."""
+    prepare_session(spark)
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
+    msgs = file_stream(spark, source_dir, pattern, schema, files_per_trigger).select(
+        F.concat_ws("/", "topic", F.col("partition").cast("string")).alias("source"), "timestamp"
+    )
+    sessions = (
+        msgs.withWatermark("timestamp", lateness)
+        .groupBy(F.session_window("timestamp", gap), "source")
+        .agg(F.max("timestamp").alias("last"))
+    )
+    writer = sessions.writeStream.outputMode("append").foreachBatch(_session_batch(out_dir))
+    return _run(writer, out_dir, trigger_once, interval)
+
+
+def stall_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Silences between consecutive closed sessions: ``source, last_seen, resumed_at``. The
+    window runs over sessions (one row per silence), not over deliveries."""
+    stored = _epochs(spark, f"{out_dir}/sessions", "source string, start timestamp, last timestamp")
+    w = Window.partitionBy("source").orderBy("start")
+    return stored.select("source", F.col("last").alias("last_seen"), F.lead("start").over(w).alias("resumed_at")).where(
+        F.col("resumed_at").isNotNull()
+    )

@@ -85,3 +85,27 @@ def test_link_stream_batches_and_invalid_json(spark, scratch):
     assert invalid == 1
     delivered = spark.read.parquet(out + "/delivery/*/receipts").agg(F.sum("size")).first()[0]
     assert delivered == 270
+
+
+def test_counter_stream_equals_batch(spark, sf001, scratch):
+    from linkharvest.plans.firehose import counter_series
+
+    lines = read_table(spark, sf001, "firehose_lines")
+    land_in_chunks(lines, "received_at", scratch + "/src", 3)
+    out = scratch + "/out"
+    jobs.run_counter_stream(spark, scratch + "/src", "*.parquet", out, lateness="100 days")
+    got = sorted(tuple(r) for r in jobs.counter_stream_output(spark, out).collect())
+    want = sorted(tuple(r) for r in counter_series(spark, sf001).collect())
+    assert got == want
+
+
+def test_stall_stream_closed_sessions_match_batch(spark, sf001, scratch):
+    from linkharvest.plans.tweets import feed_stalls
+
+    msgs = read_table(spark, sf001, "topic_messages")
+    land_in_chunks(msgs, "timestamp", scratch + "/src", 3)
+    out = scratch + "/out"
+    jobs.run_stall_stream(spark, scratch + "/src", "*.parquet", out)
+    got = {tuple(r) for r in jobs.stall_stream_output(spark, out).collect()}
+    want = {tuple(r) for r in feed_stalls(spark, sf001).collect()}
+    assert got and got <= want
