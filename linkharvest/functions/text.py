@@ -85,3 +85,19 @@ def uuid_from_sha1(text: Column) -> Column:
         ),
         F.lit(">"),
     )
+
+
+# ASCII white space: what byte-string strip() removes.
+ASCII_SPACE = r"[ \t\n\r\x0B\f]"
+
+
+def ascii_trim(col: Column | str) -> Column:
+    """Strip leading and trailing ASCII white space only."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(c, rf"^{ASCII_SPACE}+|{ASCII_SPACE}+$", "")
+
+
+def ascii_rtrim(col: Column | str) -> Column:
+    """Strip trailing ASCII white space only."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(c, rf"{ASCII_SPACE}+$", "")

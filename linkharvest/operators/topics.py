@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkharvest.functions.text import trim_space
+from linkharvest.functions.text import ascii_trim
 
 # Producer line tags and the topics they route to.
 TAG_TOPICS = (("Wiki-IRC-Message:", "wiki-irc"), ("Wiki-Links-Results:", "wiki-links"))
 
 
 def route_tagged_lines(lines: DataFrame) -> DataFrame:
-    """``topic, value`` for each tagged line (``line`` as bytes): trimmed, the tag removed once.
+    """``topic, value`` for each tagged line (``line`` as bytes): trimmed of ASCII white space, the
+    tag removed once.
     Blank, untagged and non-UTF-8 lines are dropped."""
-    text = trim_space(F.try_validate_utf8(F.col("line").cast("string")))
+    text = ascii_trim(F.try_validate_utf8(F.col("line").cast("string")))
     topic = None
     value = None
     for tag, name in TAG_TOPICS:
