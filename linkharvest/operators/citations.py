@@ -21,6 +21,17 @@ from linkharvest.functions.text import iso_millis, split_on_space
 EVENT_COLUMNS = ["article", "editor", "delta", "comment", "language", "now", "links"]
 
 
+def count_distinct_by(df: DataFrame, keys: list[str], col: str, name: str) -> DataFrame:
+    """Distinct non-null ``col`` values per ``keys`` as ``name``, skew-safe.
+
+    A single ``count_distinct`` per group shuffles on the group keys alone, which sends every
+    distinct value of a hot key to one task. Here the distinct ``(keys, col)`` pairs are shuffled
+    on all their columns, and only partial counts (one row per key and partition) are shuffled on
+    the keys.
+    """
+    return df.select(*keys, col).distinct().groupBy(*keys).agg(F.count(col).alias(name))
+
+
 def distinct_link_events(link_events: DataFrame) -> DataFrame:
     """Whole-record duplicates removed, then ``article, editor, timestamp, language, links``.
 
@@ -59,10 +70,8 @@ def links_by_article_count(link_events: DataFrame) -> DataFrame:
     per map task before the shuffle.
     """
     pairs = link_pieces(link_events.select("article", "links"), "article")
-    return (
-        pairs.groupBy("link")
-        .agg(F.count_distinct("article").alias("num_articles"))
-        .orderBy(F.col("num_articles").desc(), F.col("link").asc())
+    return count_distinct_by(pairs, ["link"], "article", "num_articles").orderBy(
+        F.col("num_articles").desc(), F.col("link").asc()
     )
 
 
@@ -112,11 +121,7 @@ def language_citation_summary(link_events: DataFrame) -> DataFrame:
         F.count_distinct("article").alias("n_articles"),
         F.count_distinct("editor").alias("n_editors"),
     )
-    links = (
-        link_pieces(link_events.select("language", "links"), "language")
-        .groupBy("language")
-        .agg(F.count_distinct("link").alias("n_links"))
-    )
+    links = count_distinct_by(link_pieces(link_events.select("language", "links"), "language"), ["language"], "link", "n_links")
     return (
         per_lang.join(links, per_lang["language"].eqNullSafe(links["language"]), "left")
         .select(

@@ -68,8 +68,12 @@ def post_crawl_requests(activity: DataFrame) -> DataFrame:
 
 def blog_post_rate_daily(activity: DataFrame) -> DataFrame:
     """Per blog, UTC day and verb: lines and distinct post URLs."""
-    return (
+    per_post = (
         activity.where(F.col("blog_url").isNotNull())
-        .groupBy("blog_url", F.to_date("received_at").alias("day"), "verb")
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.count_distinct("post_url").alias("n_posts"))
+        .groupBy("blog_url", F.to_date("received_at").alias("day"), "verb", "post_url")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    # counted per post first, so a blog with a large share of the lines is spread over tasks
+    return per_post.groupBy("blog_url", "day", "verb").agg(
+        F.sum("_n").cast("bigint").alias("n_lines"), F.count("post_url").alias("n_posts")
     )
