@@ -35,7 +35,8 @@ def classify_links(link_events: DataFrame) -> DataFrame:
 
 def article_referrer(language: str = "language", article: str = "article"):
     """The citing article's URL; null when language or article is null."""
-    return F.concat(F.lit("http://"), F.col(language), F.lit(".wikipedia.org/wiki/"), url_quote_plain(F.col(article)))
+    head, tail = ARTICLE_URL.split("{language}")
+    return F.concat(F.lit(head), F.col(language), F.lit(tail), url_quote_plain(F.col(article)))
 
 
 def link_crawl_requests(link_events: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkharvest.functions.text import JS_SPACE, url_quote_component
+from linkharvest.functions.text import JS_NON_SPACE, JS_SPACE, url_quote_component
 
 ANNOUNCER = "rc-pmtpa"
 ALL_TIERS = ("million", "hundred_thousand", "long_tail", "wikidata", "news")
@@ -20,10 +20,9 @@ ALL_TIERS = ("million", "hundred_thousand", "long_tail", "wikidata", "news")
 WIKI_API_BASE = "http://{language}.wiki.example/w/api.php"
 WIKIDATA_API_BASE = "http://wikidata.example/w/api.php"
 WIKIDATA_NOTICE_MARK = "www.wikidata.example"
-ARTICLE_URL_BASE = "http://{language}.wikipedia.org/wiki/"
 
 # [[title]] flags url: the first piece of a notice.
-FIRST_PIECE = r"^\[\[(.+?)\]\] ([^\s\p{Z}\x{FEFF}]*) ([^\s\p{Z}\x{FEFF}]+)$"
+FIRST_PIECE = r"^\[\[(.+?)\]\] (" + JS_NON_SPACE + r"*) (" + JS_NON_SPACE + r"+)$"
 # (±n) then white space then the comment: the third piece.
 DELTA_COMMENT = r"(?s)^\(([-+][0-9]+)\)" + JS_SPACE + r"(.*)$"
 # 'bot' at the start or end of an ASCII word, any case.
@@ -151,8 +150,9 @@ def edit_api_requests(edits: DataFrame) -> DataFrame:
     A notice URL naming both ``diff`` and ``oldid`` compares the two revisions; any other asks
     for the page's external links.
     """
+    head, tail = WIKI_API_BASE.split("{language}")
     base = F.when(F.col("language") == "wikidata", F.lit(WIKIDATA_API_BASE)).otherwise(
-        F.concat(F.lit("http://"), F.col("language"), F.lit(".wiki.example/w/api.php"))
+        F.concat(F.lit(head), F.col("language"), F.lit(tail))
     )
     is_compare = F.col("url").contains("diff") & F.col("url").contains("oldid")
     diff = F.regexp_extract(F.col("url"), r"[?&]diff=([^&#]*)", 1)

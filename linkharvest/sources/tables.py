@@ -8,17 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = (
-    "wiki_channels",
-    "edit_notices",
-    "api_responses",
-    "link_events",
-    "feed_snapshots",
-    "firehose_lines",
-    "topic_messages",
-    "whois_warcs",
-)
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` (``{data_dir}/{name}.parquet``)."""
