@@ -127,3 +127,26 @@ def test_warc_framing_faults(spark):
         "nolength": ["missing content length"],
         "short": ["response"],
     }
+
+
+def test_drop_replayed_matches_model_across_buckets(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows, model_keep = [], set()
+    for p in range(3):
+        high, t = None, T0
+        for i in range(150):
+            t = t + dt.timedelta(minutes=rnd.randrange(0, 40))
+            off = rnd.randrange(0, 120)
+            rows.append(("t", p, off, b"", t))
+    rows.sort(key=lambda r: (r[1], r[4], r[2]))
+    for p in range(3):
+        high = None
+        for r in [r for r in rows if r[1] == p]:
+            if high is None or r[2] > high:
+                model_keep.add((r[1], r[2], r[4]))
+                high = r[2]
+    msgs = spark.createDataFrame(rows, MSG)
+    got = {(r.partition, r.offset, r.timestamp) for r in TW.drop_replayed(msgs, bucket_seconds=3600).collect()}
+    assert got == model_keep
