@@ -21,7 +21,7 @@ def counter_totals(outcomes: DataFrame, expected: list[tuple[str, str]]) -> Data
     )
 
 
-def counter_series(outcomes: DataFrame, base: str, every_seconds: int = 300) -> DataFrame:
+def counter_series(outcomes: DataFrame, base: str, every_seconds: int = 300, metrics: list[str] | None = None) -> DataFrame:
     """Cumulative counts per metric at the end of every ``every_seconds`` window, from the window
     of the first event to that of the last, idle windows included.
 
@@ -33,6 +33,11 @@ def counter_series(outcomes: DataFrame, base: str, every_seconds: int = 300) ->
     # windows are generated per metric from the overall bounds: their number depends on the time
     # span and period, not on the data volume
     per_metric = ev.groupBy("metric").agg(F.min("w").alias("lo"), F.max("w").alias("hi"))
+    if metrics:
+        # every named metric gets a series, zeros included, even without events of its own
+        named = outcomes.sparkSession.createDataFrame([(m,) for m in metrics], "metric string")
+        per_metric = per_metric.unionByName(named.select("metric", F.lit(None).cast("long").alias("lo"), F.lit(None).cast("long").alias("hi")))
+        per_metric = per_metric.groupBy("metric").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     everywhere = Window.partitionBy()
     bounded = per_metric.select(
         "metric", F.min("lo").over(everywhere).alias("lo"), F.max("hi").over(everywhere).alias("hi")

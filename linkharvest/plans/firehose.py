@@ -60,7 +60,7 @@ def _outcomes(decoded: DataFrame) -> DataFrame:
 def counter_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative line and invalid-JSON counters every five minutes, idle windows included."""
     decoded = posts.firehose_posts(_lines(spark, data_dir))
-    return counters.counter_series(_outcomes(decoded), "firehose", 300)
+    return counters.counter_series(_outcomes(decoded), "firehose", 300, ["lines", "invalid"])
 
 
 def archive_segments(spark: SparkSession, data_dir: str) -> DataFrame:

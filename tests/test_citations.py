@@ -100,3 +100,26 @@ def test_ranking_order_matches_sql(spark, sf001):
     con.execute(f"CREATE VIEW link_events AS SELECT * FROM read_parquet('{sf001}/link_events.parquet')")
     want = [tuple(r) for r in con.execute(P.LINKS_BY_ARTICLE_COUNT_SQL).fetchall()]
     assert got == want
+
+
+def test_counter_series_fills_idle_windows_and_metrics(spark):
+    import datetime as dt
+
+    from linkharvest.operators.counters import counter_series
+
+    t0 = dt.datetime(2024, 3, 1, 0, 1)
+    ev = spark.createDataFrame(
+        [("s", "lines", t0), ("s", "lines", t0 + dt.timedelta(minutes=2)), ("s", "lines", t0 + dt.timedelta(minutes=16))],
+        "source string, metric string, at timestamp",
+    )
+    got = [(r.metric, r.total, r.line) for r in counter_series(ev, "fh", 300, ["lines", "invalid"]).orderBy("metric", "window_end").collect()]
+    assert got == [
+        ("invalid", 0, "fh.invalid 0 1709251500"),
+        ("invalid", 0, "fh.invalid 0 1709251800"),
+        ("invalid", 0, "fh.invalid 0 1709252100"),
+        ("invalid", 0, "fh.invalid 0 1709252400"),
+        ("lines", 2, "fh.lines 2 1709251500"),
+        ("lines", 2, "fh.lines 2 1709251800"),
+        ("lines", 2, "fh.lines 2 1709252100"),
+        ("lines", 3, "fh.lines 3 1709252400"),
+    ]
