@@ -56,11 +56,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running file-writing jobs")
+    # spark.checkpoint.dir is a core setting that cannot change once the context runs, so the
+    # local fallback is remembered per application instead of being written back to the conf
     key = spark.sparkContext.applicationId
     if key not in _LOCAL_WORK_ROOT:
         root = tempfile.mkdtemp(prefix="linkharvest-")
         _LOCAL_WORK_ROOT[key] = root
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return _LOCAL_WORK_ROOT[key]
 

@@ -3,15 +3,14 @@ import tempfile
 
 import pytest
 
-from linkharvest.session import local_session
+from linkharvest.session import checkpoint_root, local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores="*", shuffle_partitions=8, app="linkharvest-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="lh-test-"))
+    checkpoint_root(session)  # the configured shared folder, or a local one when unset
     yield session
 
 
