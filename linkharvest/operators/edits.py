@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkharvest.functions.text import JS_NON_SPACE, JS_SPACE, url_quote_component
+from linkharvest.operators.dimensions import broadcast_if_small
 
 ANNOUNCER = "rc-pmtpa"
 ALL_TIERS = ("million", "hundred_thousand", "long_tail", "wikidata", "news")
@@ -37,12 +38,12 @@ def monitored_edits(
 ) -> DataFrame:
     """Notices sent by ``announcer`` on a channel of an enabled tier (exact match).
 
-    The channel list is a fixed dimension of a few hundred rows, so it is broadcast and the
-    notices never shuffle; the hot channel costs nothing extra.
+    The channel list is a dimension of a few hundred rows, so it is broadcast (after a size
+    check) and the notices never shuffle; the hot channel costs nothing extra.
     """
     chans = wiki_channels.where(F.col("tier").isin(list(tiers))).select("channel").distinct()
     return edit_notices.where(F.col("sender") == F.lit(announcer)).join(
-        F.broadcast(chans), "channel", "left_semi"
+        broadcast_if_small(chans), "channel", "left_semi"
     ).select("line_id", "sender", "channel", "line", "received_at")
 
 
