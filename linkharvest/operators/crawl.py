@@ -69,8 +69,10 @@ def request_body(u: str = "u", v: str = "v"):
 def number_requests(requests: DataFrame, keys: list[str], order: list) -> DataFrame:
     """Adds ``req_no``, numbering requests from 0 within ``keys`` in ``order``.
 
-    For keys whose groups stay small (one feed snapshot, one micro-batch). A job with a single
-    shard is numbered with :func:`linkharvest.operators.numbering.global_row_number` instead.
+    For keys whose groups stay small (one feed snapshot, one micro-batch). Groups without a size
+    bound (an hour, a capture file) are numbered with
+    :func:`linkharvest.operators.numbering.keyed_row_number`, and a job with a single shard with
+    :func:`linkharvest.operators.numbering.global_row_number`.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return requests.withColumn("req_no", F.row_number().over(w) - 1)

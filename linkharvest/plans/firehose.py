@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkharvest.operators import counters, posts
-from linkharvest.operators.crawl import batch_numbered, number_requests
+from linkharvest.operators.crawl import batch_numbered
+from linkharvest.operators.numbering import keyed_row_number
 from linkharvest.operators.segments import assign_segments
 from linkharvest.session import cut_lineage, prepare_session, work_dir
 from linkharvest.sinks.archives import write_gzip_archive
@@ -98,7 +99,8 @@ def firehose_fanout(spark: SparkSession, data_dir: str, sender=None) -> DataFram
     posts.invalid_lines(decoded).write.parquet(f"{out}/quarantine")
     reqs = posts.post_crawl_requests(posts.post_activity(decoded))
     keyed = reqs.withColumn("job", F.lit(BLOG_CRAWL_JOB)).withColumn("shard", F.col("capture_file"))
-    numbered = number_requests(keyed, ["job", "shard"], ["line_no"])
+    # a capture file has no size bound, so its requests are numbered without a per-file task
+    numbered = keyed_row_number(spark, keyed, ["job", "shard"], ["line_no"], "req_no")
     deliver_batches(spark, batch_numbered(numbered, ["job", "shard"], 500), f"{out}/delivery", sender=sender)
     return reqs.select("capture_file", "line_no", "u", "v")
 

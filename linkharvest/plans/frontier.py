@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkharvest.operators import crawl, feeds as FD, posts
+from linkharvest.operators.numbering import keyed_row_number
 from linkharvest.operators.topics import link_event_json
 from linkharvest.plans.feeds import _links, _pairs, parsed_feeds
 from linkharvest.plans.wiki import WIKI_BATCH_SIZE, _crawl_requests
@@ -79,7 +80,9 @@ def crawl_batch_receipts(spark: SparkSession, data_dir: str, sender=None) -> Dat
         F.lit("wiki-links").alias("job"), F.date_format("received_at", "yyyyMMddHH").alias("shard"),
         "received_at", "line_id", "pos", "u", "v",
     )
-    wiki_n = crawl.number_requests(wiki, ["job", "shard"], ["received_at", "line_id", "pos"])
+    # hours and capture files have no size bound, so their groups are numbered without a
+    # per-group task; a feed snapshot is bounded by its document and keeps the plain window
+    wiki_n = keyed_row_number(spark, wiki, ["job", "shard"], ["received_at", "line_id", "pos"], "req_no")
     parsed = parsed_feeds(spark, read_table(spark, data_dir, "feed_snapshots"))
     feed = FD.new_links_positional(_links(parsed), _pairs(parsed)).select(
         F.col("feed").alias("job"), F.col("snapshot_id").alias("shard"), "pos", F.col("url").alias("u"), F.lit(None).cast("string").alias("v")
@@ -88,7 +91,7 @@ def crawl_batch_receipts(spark: SparkSession, data_dir: str, sender=None) -> Dat
     blog = posts.post_crawl_requests(posts.post_activity(posts.firehose_posts(read_table(spark, data_dir, "firehose_lines")))).select(
         F.lit("blog-posts").alias("job"), F.col("capture_file").alias("shard"), "line_no", "u", "v"
     )
-    blog_n = crawl.number_requests(blog, ["job", "shard"], ["line_no"])
+    blog_n = keyed_row_number(spark, blog, ["job", "shard"], ["line_no"], "req_no")
     batches = (
         crawl.batch_numbered(wiki_n, ["job", "shard"], WIKI_BATCH_SIZE)
         .unionByName(crawl.batch_numbered(feed_n, ["job", "shard"], 500))
