@@ -18,11 +18,15 @@ def _bucket(ts: str, seconds: int):
 
 
 def max_before(
-    df: DataFrame, keys: list[str], ts: str, tiebreak: str, value: str, out: str, bucket_seconds: int = 3600
+    df: DataFrame, keys: list[str], ts: str, tiebreak: str, value: str, out: str, bucket_seconds: int = 3600,
+    bucket=None,
 ) -> DataFrame:
     """``df`` plus ``out``: the greatest ``value`` of the key's rows strictly earlier in
-    ``(ts, tiebreak)`` order (null for the first)."""
-    b = df.withColumn("_b", _bucket(ts, bucket_seconds))
+    ``(ts, tiebreak)`` order (null for the first).
+
+    Buckets are ``bucket_seconds`` of ``ts``, or the ``bucket`` column when given; its order must
+    agree with the ``(ts, tiebreak)`` order."""
+    b = df.withColumn("_b", _bucket(ts, bucket_seconds) if bucket is None else bucket)
     w_in = (
         Window.partitionBy(*keys, "_b")
         .orderBy(F.col(ts), F.col(tiebreak))
