@@ -3,15 +3,18 @@
 ``percentile`` and ``percentile_disc`` buffer every value of a group in one aggregation
 buffer, and a rank window sorts the whole group in one task. Here a mergeable sketch first
 brackets each target rank (``percentile_approx`` at ``q - margin`` and ``q + margin``), then only
-the values inside the bracket, a ``2 * margin`` share of the group, are ranked exactly. The rows
-below the bracket are merely counted, map-side.
+the values inside the bracket, a ``2 * margin`` share of the group, are ranked exactly, by a range
+sort spread over many tasks. The rows below the bracket are merely counted, map-side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkharvest.operators.dimensions import broadcast_if_small
+from linkharvest.operators.numbering import keyed_row_number
+
 
 def nearest_rank_quantiles(
     df: DataFrame,
@@ -52,12 +55,15 @@ def nearest_rank_quantiles(
             )
         ).alias("t"),
     ).select(group, "t.*")
-    joined = vals.join(targets, group)
+    # targets has a few rows per group: broadcast, the values stay where they are
+    joined = vals.join(broadcast_if_small(targets), group)
     below = joined.where(F.col(value) < F.col("lo")).groupBy(group, "name").agg(F.count(F.lit(1)).alias("below"))
     band = joined.where((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")))
-    w = Window.partitionBy(group, "name").orderBy(value)
-    ranked = band.withColumn("__pos", F.row_number().over(w)).join(
-        below, [group, "name"], "left"
-    ).where(F.col("__pos") + F.coalesce(F.col("below"), F.lit(0)) == F.col("rank"))
+    # a band is a small share of its group, but a group may be most of the data: rank it by a
+    # range sort rather than a window, which would sort the whole band in one task
+    positioned = keyed_row_number(vals.sparkSession, band, [group, "name"], [value], "__pos")
+    ranked = positioned.join(broadcast_if_small(below), [group, "name"], "left").where(
+        F.col("__pos") + 1 + F.coalesce(F.col("below"), F.lit(0)) == F.col("rank")
+    )
     picked = ranked.groupBy(group).pivot("name", names).agg(F.first(value))
     return picked.select(group, *[F.col(n).cast("double").alias(n) for n in names])

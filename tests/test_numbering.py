@@ -39,3 +39,25 @@ def test_global_numbering_is_a_dense_sequence_in_order(spark):
     got = global_row_number(spark, df, ["t", "i"], "n").orderBy("n").collect()
     assert [r["n"] for r in got] == list(range(1000))
     assert [(r["t"], r["i"]) for r in got] == sorted((r["t"], r["i"]) for r in got)
+
+
+def test_nearest_rank_quantiles_match_brute_force_on_skewed_groups(spark):
+    import math
+
+    from linkharvest.operators.quantiles import nearest_rank_quantiles
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(6000):
+        # one group has most rows; values repeat often and some are null
+        g = "hot" if i % 5 else f"g{i % 3}"
+        v = None if i % 41 == 0 else float(rnd.choice([rnd.randrange(50), rnd.randrange(10**5)]))
+        rows.append((g, v))
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    percents = {"p0": 0, "p50": 50, "p90": 90, "p99": 99, "p100": 100}
+    got = {r.g: tuple(r[n] for n in percents) for r in nearest_rank_quantiles(df, "g", "v", percents).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        want[g] = tuple(vals[max(1, math.ceil(len(vals) * p / 100)) - 1] for p in percents.values())
+    assert got == want
