@@ -64,6 +64,8 @@ def keyed_row_number(spark: SparkSession, df: DataFrame, keys: list[str], order:
         *[F.col(k).alias(f"_span_{k}") for k in keys],
         (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
     )
+    # staged as well: the size check and the join then read a small table, not the span pass
+    offsets = cut_lineage(offsets, spark, "keyed_numbering_spans")
     on = [staged["_pid"] == offsets["_span_pid"]] + [staged[k].eqNullSafe(offsets[f"_span_{k}"]) for k in keys]
     numbered = staged.join(broadcast_if_small(offsets), on)
     return numbered.select(*df.columns, (F.col("_place") + F.col("_shift")).cast("long").alias(name))

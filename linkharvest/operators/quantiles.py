@@ -3,17 +3,19 @@
 ``percentile`` and ``percentile_disc`` buffer every value of a group in one aggregation
 buffer, and a rank window sorts the whole group in one task. Here a mergeable sketch first
 brackets each target rank (``percentile_approx`` at ``q - margin`` and ``q + margin``), then only
-the values inside the bracket, a ``2 * margin`` share of the group, are ranked exactly, by a range
-sort spread over many tasks. The rows below the bracket are merely counted, map-side.
+the values inside the bracket, a ``2 * margin`` share of the group, are ranked exactly: by a window
+when every band fits one task, else by a range sort spread over many tasks. The rows below the
+bracket are merely counted, map-side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkharvest.operators.dimensions import broadcast_if_small
 from linkharvest.operators.numbering import keyed_row_number
+from linkharvest.session import cut_lineage
 
 
 def nearest_rank_quantiles(
@@ -23,12 +25,14 @@ def nearest_rank_quantiles(
     percents: dict[str, int],
     margin: float = 0.002,
     accuracy: int = 100_000,
+    max_window_band: int = 2_000_000,
 ) -> DataFrame:
     """One row per ``group`` with a column per entry of ``percents`` (name -> whole percent).
 
     Each column is the smallest value with at least that percent of the group's non-null values
     at or below it. The bracketing sketch has a rank error of ``1/accuracy``, far inside
-    ``margin``, so every target rank falls inside its bracket.
+    ``margin``, so every target rank falls inside its bracket. Bands of at most
+    ``max_window_band`` values are ranked by a window, wider ones by a range sort.
     """
     vals = df.select(group, value).where(F.col(value).isNotNull())
     names = list(percents)
@@ -55,15 +59,30 @@ def nearest_rank_quantiles(
             )
         ).alias("t"),
     ).select(group, "t.*")
-    # targets has a few rows per group: broadcast, the values stay where they are
+    # targets has a few rows per group: staged once (the sketch pass is the costly one) and
+    # broadcast, so the values stay where they are
+    spark = vals.sparkSession
+    targets = cut_lineage(targets, spark, "quantile_targets")
     joined = vals.join(broadcast_if_small(targets), group)
-    below = joined.where(F.col(value) < F.col("lo")).groupBy(group, "name").agg(F.count(F.lit(1)).alias("below"))
-    band = joined.where((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")))
-    # a band is a small share of its group, but a group may be most of the data: rank it by a
-    # range sort rather than a window, which would sort the whole band in one task
-    positioned = keyed_row_number(vals.sparkSession, band, [group, "name"], [value], "__pos")
-    ranked = positioned.join(broadcast_if_small(below), [group, "name"], "left").where(
-        F.col("__pos") + 1 + F.coalesce(F.col("below"), F.lit(0)) == F.col("rank")
+    in_band = (F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi"))
+    # values below each bracket and inside it, counted map-side in one pass
+    counts = cut_lineage(
+        joined.groupBy(group, "name").agg(
+            F.count_if(F.col(value) < F.col("lo")).alias("below"), F.count_if(in_band).alias("in_band")
+        ),
+        spark,
+        "quantile_bands",
+    )
+    widest = counts.agg(F.max("in_band")).first()[0] or 0
+    band = joined.where(in_band)
+    if widest <= max_window_band:
+        # every band fits one task: rank it with a window
+        positioned = band.withColumn("__pos", F.row_number().over(Window.partitionBy(group, "name").orderBy(value)) - 1)
+    else:
+        # a band of a dominant group: rank it by a range sort spread over many tasks
+        positioned = keyed_row_number(spark, band, [group, "name"], [value], "__pos")
+    ranked = positioned.join(broadcast_if_small(counts.select(group, "name", "below")), [group, "name"]).where(
+        F.col("__pos") + 1 + F.col("below") == F.col("rank")
     )
     picked = ranked.groupBy(group).pivot("name", names).agg(F.first(value))
     return picked.select(group, *[F.col(n).cast("double").alias(n) for n in names])

@@ -109,6 +109,12 @@ def lookup_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.lookup_latency(_staged_pairs(spark, data_dir))
 
 
+def lookup_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of planned API lookups answered, per language, lookup kind and UTC day."""
+    paired = _all_paired(spark, data_dir).select("line_id", "language", "kind", "received_at", "fetched_at")
+    return lookups.lookup_coverage_daily(paired)
+
+
 def approx_lookup_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt-to-response delay quantiles per lookup kind from a mergeable sketch."""
     return lookups.approx_lookup_latency_quantiles(_staged_pairs(spark, data_dir))

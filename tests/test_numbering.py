@@ -56,6 +56,9 @@ def test_nearest_rank_quantiles_match_brute_force_on_skewed_groups(spark):
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
     percents = {"p0": 0, "p50": 50, "p90": 90, "p99": 99, "p100": 100}
     got = {r.g: tuple(r[n] for n in percents) for r in nearest_rank_quantiles(df, "g", "v", percents).collect()}
+    # the same with every band ranked by the range sort rather than a window
+    spread = nearest_rank_quantiles(df, "g", "v", percents, max_window_band=0)
+    assert {r.g: tuple(r[n] for n in percents) for r in spread.collect()} == got
     want = {}
     for g in {r[0] for r in rows}:
         vals = sorted(v for k, v in rows if k == g and v is not None)
