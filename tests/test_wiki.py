@@ -193,3 +193,17 @@ def test_latency_quantiles_are_nearest_rank(spark):
     df = spark.createDataFrame(vals, "k string, v double")
     got = {r.k: (r.p50, r.p90, r.p99) for r in nearest_rank_quantiles(df, "k", "v", {"p50": 50, "p90": 90, "p99": 99}).collect()}
     assert got == {"a": (50.0, 90.0, 99.0), "b": (6.0, 10.0, 11.0)}
+
+
+def test_lookup_coverage_agrees_with_latency_totals(spark, sf001):
+    from pyspark.sql import functions as F
+
+    cov = W.lookup_coverage_daily(spark, sf001)
+    per_kind = {
+        r.kind: (r.planned, r.answered)
+        for r in cov.groupBy("kind").agg(F.sum("n_planned").alias("planned"), F.sum("n_answered").alias("answered")).collect()
+    }
+    lat = {r.kind: (r.n_pairs + r.n_unanswered, r.n_pairs) for r in W.lookup_latency(spark, sf001).collect()}
+    assert per_kind == lat
+    shares = cov.select("answered_share").collect()
+    assert all(0.0 <= r.answered_share <= 1.0 for r in shares)
