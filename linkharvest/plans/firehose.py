@@ -30,7 +30,7 @@ def firehose_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-blank lines decoded as posts, invalid JSON flagged; invalid lines are also written to
     a quarantine table in the shared work area."""
     decoded = cut_lineage(posts.firehose_posts(_lines(spark, data_dir)), spark, "firehose_posts")
-    posts.invalid_lines(decoded).write.mode("overwrite").parquet(work_dir(spark, "firehose_quarantine"))
+    posts.invalid_lines(decoded).write.mode("errorifexists").parquet(work_dir(spark, "firehose_quarantine"))
     return decoded.select("capture_file", "line_no", "valid", "verb", "published", "blog_url", "permalink")
 
 

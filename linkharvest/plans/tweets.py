@@ -58,13 +58,13 @@ def archive_tweets(spark: SparkSession, messages: DataFrame, out_dir: str, size_
     write rolling WARC files with a manifest and checkpoint the next offset per partition.
     Returns the archived records with payload digests."""
     payloads = cut_lineage(TW.tweet_payloads(messages), spark, "archive_payloads")
-    TW.tweet_rejects(payloads).write.mode("overwrite").parquet(f"{out_dir}/_rejects")
+    TW.tweet_rejects(payloads).write.mode("errorifexists").parquet(f"{out_dir}/_rejects")
     records = TW.drop_replayed(TW.tweet_warc_records(payloads))
     records = cut_lineage(records.withColumn("_key", F.concat_ws("/", "topic", F.col("partition").cast("string"))), spark, "archive_records")
     write_warc(
         spark, records, f"{out_dir}/warc", "_key", ["timestamp", "offset"], "offset", "timestamp", size_limit, time_limit
     )
-    records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset")).write.mode("overwrite").parquet(
+    records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset")).write.mode("errorifexists").parquet(
         f"{out_dir}/_offsets"
     )
     return TW.with_digest(records).drop("_key")

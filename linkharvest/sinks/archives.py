@@ -93,9 +93,11 @@ def write_gzip_archive(
     time_col: str,
     roll_size: int = 1_000_000_000,
     roll_daily: bool = True,
+    replace: bool = False,
 ) -> DataFrame:
     """Archive ``records`` (a ``line`` column, ordered by ``order``) and return the manifest,
-    one row per file, also written as parquet to ``out_dir/_manifest``."""
+    one row per file, also written as parquet to ``out_dir/_manifest``. An existing manifest is
+    only rewritten with ``replace`` (a replayed micro-batch rewriting its own epoch folder)."""
     os.makedirs(out_dir, exist_ok=True)
     sized = records.withColumn("_member", member_size_udf(F.col("line")))
     assigned = assign_segments(
@@ -108,5 +110,5 @@ def write_gzip_archive(
         .select("file_no", "at", "line")
         .mapInPandas(_writer(out_dir, prefix), MANIFEST_SCHEMA)
     )
-    manifest.write.mode("overwrite").parquet(f"{out_dir}/_manifest")
+    manifest.write.mode("overwrite" if replace else "errorifexists").parquet(f"{out_dir}/_manifest")
     return spark.read.parquet(f"{out_dir}/_manifest")

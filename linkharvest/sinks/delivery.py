@@ -65,21 +65,24 @@ def deliver_batches(
     max_attempts: int = 3,
     retry_wait: float = 30.0,
     fail_on_error: bool = True,
+    replace: bool = False,
 ) -> DataFrame:
     """Stage ``batches`` (``job, shard, batch_no, size, body``, ...) in an outbox under
     ``out_dir``, deliver each, write receipts to ``out_dir/receipts`` and return the outbox.
 
-    ``batch_id`` is ``job/shard/batch_no``, stable across reruns.
+    ``batch_id`` is ``job/shard/batch_no``, stable across reruns. ``out_dir`` must be new unless
+    ``replace`` is set, which a replayed micro-batch uses to rewrite its own epoch folder.
     """
+    mode = "overwrite" if replace else "errorifexists"
     outbox_dir = f"{out_dir}/outbox"
     batches.withColumn(
         "batch_id", F.concat_ws("/", "job", "shard", F.col("batch_no").cast("string"))
-    ).write.mode("overwrite").parquet(outbox_dir)
+    ).write.mode(mode).parquet(outbox_dir)
     outbox = spark.read.parquet(outbox_dir)
     receipts = outbox.select("job", "shard", "batch_id", "size", "body").mapInPandas(
         _deliver_fn(sender, max_attempts, retry_wait), RECEIPT_SCHEMA
     )
-    receipts.write.mode("overwrite").parquet(f"{out_dir}/receipts")
+    receipts.write.mode(mode).parquet(f"{out_dir}/receipts")
     if fail_on_error and sender is not None:
         failed = spark.read.parquet(f"{out_dir}/receipts").where(F.col("status") == "failed").limit(1).count()
         if failed:

@@ -25,12 +25,12 @@ def write_link_stats(spark: SparkSession, link_events: DataFrame, out_dir: str)
     Returned columns: ``edits, articles, editors, languages, days, citations, ranked_links``.
     """
     staged = f"{out_dir}/_distinct_events"
-    link_events.select(*C.EVENT_COLUMNS).distinct().write.mode("overwrite").parquet(staged)
+    link_events.select(*C.EVENT_COLUMNS).distinct().write.mode("errorifexists").parquet(staged)
     events = spark.read.parquet(staged)
 
     cites = C.citations(events)
     cites_dir = f"{out_dir}/_citations"
-    cites.write.mode("overwrite").parquet(cites_dir)
+    cites.write.mode("errorifexists").parquet(cites_dir)
     cites = spark.read.parquet(cites_dir)
 
     totals = {
@@ -41,9 +41,9 @@ def write_link_stats(spark: SparkSession, link_events: DataFrame, out_dir: str)
         "citations": cites.agg(F.count("timestamp").alias("total")),
     }
     for name, df in totals.items():
-        df.select(F.col("total").cast("string")).coalesce(1).write.mode("overwrite").text(f"{out_dir}/{name}.count")
+        df.select(F.col("total").cast("string")).coalesce(1).write.mode("errorifexists").text(f"{out_dir}/{name}.count")
 
-    C.active_days(events).coalesce(1).write.mode("overwrite").text(f"{out_dir}/days")
+    C.active_days(events).coalesce(1).write.mode("errorifexists").text(f"{out_dir}/days")
 
     ranking = (
         cites.select("article", "link")
@@ -52,7 +52,7 @@ def write_link_stats(spark: SparkSession, link_events: DataFrame, out_dir: str)
         .agg(F.count_distinct("article").alias("num_articles"))
         .orderBy(F.col("num_articles").desc(), F.col("link").asc())
     )
-    ranking.select(F.concat_ws("\t", "link", F.col("num_articles").cast("string"))).write.mode("overwrite").text(
+    ranking.select(F.concat_ws("\t", "link", F.col("num_articles").cast("string"))).write.mode("errorifexists").text(
         f"{out_dir}/links-by-article-count"
     )
 

@@ -136,9 +136,11 @@ def write_warc(
     time_limit: float | None = 43_200,
     prefix: str = "tweets",
     batch_id: str = "0",
+    replace: bool = False,
 ) -> DataFrame:
     """Write tweet WARC records (``record_id, target_uri, warc_date, archive_source, payload``)
-    into rolling files per ``key``; returns the manifest, also stored at ``out_dir/_manifest``."""
+    into rolling files per ``key``; returns the manifest, also stored at ``out_dir/_manifest``.
+    An existing manifest is only rewritten with ``replace`` (a replayed micro-batch)."""
     os.makedirs(out_dir, exist_ok=True)
     members = records.withColumn(
         "member",
@@ -161,5 +163,5 @@ def write_warc(
         .select("key", "segment_no", "ord", "at", "member")
         .mapInPandas(_writer(out_dir, prefix, batch_id), MANIFEST_SCHEMA)
     )
-    manifest.write.mode("overwrite").parquet(f"{out_dir}/_manifest")
+    manifest.write.mode("overwrite" if replace else "errorifexists").parquet(f"{out_dir}/_manifest")
     return spark.read.parquet(f"{out_dir}/_manifest")

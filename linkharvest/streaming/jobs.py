@@ -86,7 +86,7 @@ def _feed_batch(spark: SparkSession, out_dir: str, sender):
         )
         deliver_batches(
             spark, crawl.batch_numbered(crawl.number_requests(reqs, ["job", "shard"], ["pos"]), ["job", "shard"], 500),
-            f"{out_dir}/delivery/epoch={epoch}", sender=sender,
+            f"{out_dir}/delivery/epoch={epoch}", sender=sender, replace=True,
         )
         emitted.groupBy("feed", "snapshot_id").agg(
             F.concat(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("pos", "url"))), lambda x: x["url"]), "\n"), F.lit("\n")).alias("text")
@@ -127,6 +127,7 @@ def _firehose_batch(spark: SparkSession, out_dir: str, sender):
         write_gzip_archive(
             spark, lines.select("capture_file", "line_no", "received_at", "line"),
             f"{out_dir}/archive/epoch={epoch}", f"firehose-{epoch:06d}", ["capture_file", "line_no"], "received_at",
+            replace=True,
         )
         decoded = posts.firehose_posts(lines)
         posts.invalid_lines(decoded).write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch}")
@@ -139,7 +140,7 @@ def _firehose_batch(spark: SparkSession, out_dir: str, sender):
         )
         numbered = global_row_number(spark, one, ["capture_file", "line_no"], "req_no")
         n = max(1, emitted.count())
-        deliver_batches(spark, crawl.batch_numbered(numbered, ["job", "shard"], n), f"{out_dir}/delivery/epoch={epoch}", sender=sender)
+        deliver_batches(spark, crawl.batch_numbered(numbered, ["job", "shard"], n), f"{out_dir}/delivery/epoch={epoch}", sender=sender, replace=True)
 
     return process
 
@@ -182,19 +183,18 @@ def _link_batch(spark: SparkSession, out_dir: str, sender, batch_size: int):
         numbered = global_row_number(spark, reqs, ["seq", "pos"], "req_no")
         counter = _epochs(spark, f"{out_dir}/next_batch", "next_batch long").where(F.col("epoch") < epoch)
         start = counter.agg(F.max("next_batch")).first()[0] or 0
-        out = numbered.withColumn("batch_no", (F.floor(F.col("req_no") / batch_size) + F.lit(start)).cast("long"))
-        out.select("article", "now", "pos", "u", "v", "batch_no").write.mode("overwrite").parquet(
+        # request numbers continue after the last batch of earlier micro-batches, so batch
+        # numbers are unique across the stream
+        out = numbered.withColumn("req_no", (F.col("req_no") + F.lit(start * batch_size)).cast("long"))
+        out = out.withColumn("batch_no", F.floor(F.col("req_no") / batch_size).cast("long"))
+        out.select("article", "now", "pos", "u", "v", "batch_no", "req_no").write.mode("overwrite").parquet(
             f"{out_dir}/emitted/epoch={epoch}"
         )
         emitted = spark.read.parquet(f"{out_dir}/emitted/epoch={epoch}")
-        batches = emitted.select(
-            F.lit("wiki-links").alias("job"), F.lit("0").alias("shard"), F.col("batch_no").alias("req_batch"), "u", "v"
-        )
-        grouped = batches.groupBy("job", "shard", F.col("req_batch").alias("batch_no")).agg(
-            F.count(F.lit(1)).cast("int").alias("size"),
-            F.concat(F.lit("["), F.array_join(F.collect_list(crawl.request_body()), ","), F.lit("]")).alias("body"),
-        )
-        deliver_batches(spark, grouped, f"{out_dir}/delivery/epoch={epoch}", sender=sender)
+        keyed = emitted.select(F.lit("wiki-links").alias("job"), F.lit("0").alias("shard"), "req_no", "u", "v")
+        # the body lists the batch's requests in request order
+        grouped = crawl.batch_numbered(keyed, ["job", "shard"], batch_size)
+        deliver_batches(spark, grouped, f"{out_dir}/delivery/epoch={epoch}", sender=sender, replace=True)
         last = emitted.agg(F.max("batch_no")).first()[0]
         nxt = start if last is None else last + 1
         spark.createDataFrame([(int(nxt),)], "next_batch long").write.mode("overwrite").parquet(
@@ -219,7 +219,9 @@ def run_link_stream(
 
 def link_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """All crawl requests emitted so far by :func:`run_link_stream`."""
-    return _epochs(spark, f"{out_dir}/emitted", _LINK_REQ_ROWS).drop("epoch")
+    return _epochs(spark, f"{out_dir}/emitted", _LINK_REQ_ROWS + ", req_no long").select(
+        "article", "now", "pos", "u", "v", "batch_no"
+    )
 
 
 # --- tweet archive ------------------------------------------------------------------------
@@ -269,7 +271,7 @@ def run_tweet_stream(
         recs = spark.read.parquet(f"{out_dir}/records/epoch={epoch}")
         write_warc(
             spark, recs, f"{out_dir}/warc/epoch={epoch}", "_key", ["timestamp", "offset"], "offset", "timestamp",
-            size_limit, time_limit, batch_id=f"{epoch:06d}",
+            size_limit, time_limit, batch_id=f"{epoch:06d}", replace=True,
         )
         TW.with_digest(recs).drop("_key").write.mode("overwrite").parquet(f"{out_dir}/emitted/epoch={epoch}")
 

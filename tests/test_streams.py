@@ -85,6 +85,12 @@ def test_link_stream_batches_and_invalid_json(spark, scratch):
     assert invalid == 1
     delivered = spark.read.parquet(out + "/delivery/*/receipts").agg(F.sum("size")).first()[0]
     assert delivered == 270
+    # bodies list requests in arrival order: by message, then by position in the message
+    sent = []
+    for r in spark.read.parquet(out + "/delivery/*/outbox").orderBy("batch_no").collect():
+        sent += [req["u"] for req in json.loads(r.body)]
+    expected = [f"http://s{i}.example/{j}" for i in range(30) for j in range(9)]
+    assert sent == expected
 
 
 def test_counter_stream_equals_batch(spark, sf001, scratch):
