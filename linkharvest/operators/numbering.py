@@ -42,15 +42,29 @@ def global_row_number(spark: SparkSession, df: DataFrame, order: list, name: str
     )
 
 
-def keyed_row_number(spark: SparkSession, df: DataFrame, keys: list[str], order: list, name: str = "row_no") -> DataFrame:
+def keyed_row_number(
+    spark: SparkSession,
+    df: DataFrame,
+    keys: list[str],
+    order: list,
+    name: str = "row_no",
+    max_window_group: int = 2_000_000,
+) -> DataFrame:
     """``df`` plus ``name``: 0-based position within each group of ``keys`` in ``order``.
 
-    Equal to ``row_number() - 1`` over a window partitioned by ``keys``, without moving a group
-    into one task: the table is range-sorted by keys and order, so a hot group is spread over
-    several partitions. Each (partition, group) span is counted, and a group's offset in a
-    partition is the sum of its spans in earlier partitions. The span table has about one row per
-    group plus one per partition.
+    Equal to ``row_number() - 1`` over a window partitioned by ``keys``. Group sizes are counted
+    first (aggregated map-side); when the largest group has at most ``max_window_group`` rows
+    that window is used, since one task per group is then safe. Otherwise no group is moved into
+    one task: the table is range-sorted by keys and order, so a hot group is spread over several
+    partitions. Each (partition, group) span is counted, and a group's offset in a partition is
+    the sum of its spans in earlier partitions. The span table has about one row per group plus
+    one per partition.
     """
+    if max_window_group > 0:
+        largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+        if largest <= max_window_group:
+            w = Window.partitionBy(*keys).orderBy(*order)
+            return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
     tagged = df.orderBy(*keys, *order).select(
         "*",
         F.spark_partition_id().alias("_pid"),

@@ -80,7 +80,7 @@ def nearest_rank_quantiles(
         positioned = band.withColumn("__pos", F.row_number().over(Window.partitionBy(group, "name").orderBy(value)) - 1)
     else:
         # a band of a dominant group: rank it by a range sort spread over many tasks
-        positioned = keyed_row_number(spark, band, [group, "name"], [value], "__pos")
+        positioned = keyed_row_number(spark, band, [group, "name"], [value], "__pos", max_window_group=0)
     ranked = positioned.join(broadcast_if_small(counts.select(group, "name", "below")), [group, "name"]).where(
         F.col("__pos") + 1 + F.col("below") == F.col("rank")
     )

@@ -23,14 +23,18 @@ def test_keyed_numbering_equals_window_with_hot_and_null_keys(spark):
     saved = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        got = keyed_row_number(spark, df, ["shard"], ["t", "i"], "n")
+        got = keyed_row_number(spark, df, ["shard"], ["t", "i"], "n", max_window_group=0)
         parts = got.select(F.spark_partition_id()).distinct().count()
         got_rows = sorted(tuple(r) for r in got.select("i", "n").collect())
+        # groups under the bound take the window path, with the same numbers
+        small = keyed_row_number(spark, df, ["shard"], ["t", "i"], "n")
+        small_rows = sorted(tuple(r) for r in small.select("i", "n").collect())
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", saved)
     w = Window.partitionBy("shard").orderBy("t", "i")
     want = sorted(tuple(r) for r in df.select("i", (F.row_number().over(w) - 1).alias("n")).collect())
     assert got_rows == want
+    assert small_rows == want
     assert parts > 1
 
 
