@@ -15,7 +15,7 @@ T0 = dt.datetime(2024, 3, 1, 0, 0, 0)
 
 
 def roll_model(records, size_limit, time_limit, daily):
-    """Sequential reference: records are (time, size) in order."""
+    """Sequential model of the roll rule: records are (time, size) in order."""
     out, seg, first_t, total, roll = [], -1, None, 0, True
     for t, size in records:
         if roll or (daily and t.date() != first_t.date()):

@@ -21,7 +21,7 @@ def notices(spark, lines, channel="#de.wikipedia"):
     return spark.createDataFrame(rows, NOTICE_SCHEMA)
 
 
-def test_parse_reference_line(spark):
+def test_parse_typical_line(spark):
     r = edits.parse_edit_notices(notices(spark, [BASE])).first()
     assert (r.article, r.editor, r.language, r.delta, r.comment, r.flags) == ("Blue_River", "de:Sam", "de", "+67", "add source", "M")
     req = edits.edit_api_requests(edits.parse_edit_notices(notices(spark, [BASE]))).first()
