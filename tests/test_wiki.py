@@ -13,6 +13,7 @@ from linkharvest.plans import wiki as W
 
 NOTICE_SCHEMA = "line_id string, sender string, channel string, line string, received_at timestamp"
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
+# a made-up edit notice for the tests
 BASE = "[[Blue River]] M http://de.wikipedia.org/w/index.php?diff=20&oldid=10 * Sam * (+67) add source"
 
 
