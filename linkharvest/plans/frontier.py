@@ -27,7 +27,7 @@ def all_crawl_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     parsed = parsed_feeds(spark, read_table(spark, data_dir, "feed_snapshots"))
     feed = FD.new_links_positional(_links(parsed), _pairs(parsed)).select(
-        "url", F.to_timestamp("snapshot_id", "yyyyMMddHHmmss").alias("at"), F.lit("feed").alias("source")
+        "url", F.try_to_timestamp("snapshot_id", F.lit("yyyyMMddHHmmss")).alias("at"), F.lit("feed").alias("source")
     )
     blog = posts.post_crawl_requests(posts.post_activity(posts.firehose_posts(read_table(spark, data_dir, "firehose_lines")))).select(
         F.col("u").alias("url"), F.col("received_at").alias("at"), F.lit("blog").alias("source")
