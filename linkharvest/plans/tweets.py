@@ -102,8 +102,8 @@ def resume_offsets(records: DataFrame) -> DataFrame:
     src = F.col("headers")["archive-source"]
     parsed = records.where(src.rlike(ARCHIVE_SOURCE)).select(
         F.regexp_extract(src, ARCHIVE_SOURCE, 1).alias("topic"),
-        F.regexp_extract(src, ARCHIVE_SOURCE, 2).cast("int").alias("partition"),
-        F.regexp_extract(src, ARCHIVE_SOURCE, 3).cast("long").alias("offset"),
+        F.regexp_extract(src, ARCHIVE_SOURCE, 2).try_cast("int").alias("partition"),
+        F.regexp_extract(src, ARCHIVE_SOURCE, 3).try_cast("long").alias("offset"),
     )
     return (
         parsed.groupBy("topic", "partition")
