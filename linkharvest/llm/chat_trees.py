@@ -109,7 +109,7 @@ def thread_messages(conversations: DataFrame) -> DataFrame:
     come first, and rows without a ``conv_id`` form one conversation."""
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = conversations.select("conv_id", "role", "text", F.row_number().over(order).cast("long").alias("n"))
-    name = lambda n: F.struct(F.col("conv_id"), n.alias("n"))
+    name = lambda n: F.struct(F.col("conv_id"), n.alias("n"))
     return rows.select(name(F.col("n")).alias("id"), F.when(F.col("n") > 1, name(F.col("n") - 1)).alias("parent"), F.lit(0.0).alias("score"), "role", "text")
 
 

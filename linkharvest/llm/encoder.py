@@ -10,13 +10,14 @@ through the tokenizer.
 from __future__ import annotations
 
 import json
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-MAX_PARTS = 600_000
+MAX_PARTS = 400_000
 
 _PLAIN = bytes([9, 10, 13, *range(32, 127), *range(161, 173), *range(174, 256)])
 #: byte-level models write each byte as one printable character; the others follow from 256 on
@@ -25,6 +26,23 @@ _BYTES = {b: chr(b) for b in _SHOWN} | {b: chr(256 + k) for k, b in enumerate(so
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+class _Known(dict):
+    """Values that are made when they are first asked for. When ``MAX_PARTS`` are known, those not
+    asked for again until the next time are forgotten."""
+
+    def __init__(self, make):
+        super().__init__()
+        self.make, self.older = make, {}
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= MAX_PARTS:
+            self.older = dict(self)
+            self.clear()
+        value = self.older.get(key)
+        value = self[key] = self.make(key) if value is None else value
+        return value
+
+
 class Encoder:
     """Encodes texts without special tokens; their markers in a text are ordinary characters."""
 
@@ -41,18 +59,15 @@ class Encoder:
             s["type"] for s in (rules["normalizer"] or {}).get("normalizers", [])
         ] == ["NFC", "Replace", "Lowercase"]
         self.split = regex.compile(_SPLIT if self.spaces else steps[0]["pattern"]["Regex"]) if self.spaces or self.folded else None
-        self.parts: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = _Known(self._piece)
+        self.parts = _Known(lambda part: self._part(part if self.folded else " " + part))
+
+    def _piece(self, piece: str) -> bytes:
+        shown = piece if piece.isascii() and piece.isalnum() else piece.encode().decode("latin-1").translate(_BYTES)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(shown)]).tobytes()
 
     def _part(self, part: str) -> bytes:
-        out = []
-        for piece in self.split.findall(part):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                shown = piece.encode().decode("latin-1").translate(_BYTES)
-                ids = self.pieces[piece] = np.array([t.id for t in self.tokenizer.model.tokenize(shown)], "<u4").tobytes()
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self.pieces.__getitem__, self.split.findall(part)))
 
     def _plain(self, text: str) -> bool:
         try:
@@ -68,22 +83,9 @@ class Encoder:
         if self.split is None or not self._plain(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if self.folded:
-            parts = text.lower().split()
-        else:
-            first, *rest = text.split(" ")
-            parts = [first, *[" " + x for x in rest]]
-        known = self.parts
-        try:
-            return b"".join([known[p] for p in parts])
-        except KeyError:
-            pass
-        if len(known) > MAX_PARTS:
-            known.clear()
-            self.pieces.clear()
-        for part in parts:
-            if part not in known:
-                known[part] = self._part(part)
-        return b"".join([known[p] for p in parts])
+            return b"".join(map(self.parts.__getitem__, text.lower().split()))
+        first, *rest = text.split(" ")
+        return self._part(first) + b"".join(map(self.parts.__getitem__, rest))
 
 
 @lru_cache(maxsize=2)

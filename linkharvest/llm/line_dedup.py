@@ -6,8 +6,9 @@ Near lines meet in equal keys, and each key only keeps its earliest line, so no
 A line's key is the sum of the hashes of its neighbouring word pairs; taking out a word changes
 three terms of that sum, whatever the line's length.
 
-One changed word leaves the first or the last four words of a line as they were, so only lines that
-share either with another line enter the neighbourhood join.
+One changed word leaves the first or the last half of a line as it was, so only lines that share
+either with another line enter the neighbourhood join. The halves are rounded down to 4, 8, 16 ...
+words, and a line whose half is longer than that of a line with one word less goes by both.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from linkharvest.session import cut_lineage
 
 MIN_WORDS = 8
 PLACE = "decimal(38,0)"
+HALVES = ["head", "tail", "less_head", "less_tail"]
 _LINES = 1 << 32
 
 
@@ -39,12 +41,20 @@ def _place() -> Column:
     return (F.col("doc_id").cast(PLACE) * F.lit(_LINES) + F.col("line_no")).cast(PLACE)
 
 
+def _halves(words: Column) -> list[Column]:
+    """Hashes of both halves of a line, and of those that a line with one word less would have."""
+    rounded = lambda n: F.pow(F.lit(2), F.floor(F.log2(F.greatest(F.lit(MIN_WORDS), n) / 2))).cast("int")
+    own, less = rounded(F.size(words)), rounded(F.size(words) - 1)
+    ends = lambda n: [F.xxhash64(F.lit("head"), n, F.slice(words, F.lit(1), n)), F.xxhash64(F.lit("tail"), n, F.slice(words, -n, n))]
+    return ends(own) + [F.when(own != less, x) for x in ends(less)]
+
+
 def _neighbourhood(words: Column) -> Column:
     """``kind, key``: the line itself (0), what remains without each word (1), and the same with the
     word's position (2). Lines that meet in kind 2 differ in that one word; a line of kind 0 that
     meets one of kind 1 lacks one of its words."""
     ends = F.concat(F.array(F.lit("")), words, F.array(F.lit("")))
-    pair = lambda a, b: F.xxhash64(a, b).cast(PLACE)
+    pair = lambda a, b: F.xxhash64(a, b).cast(PLACE)
     n = F.size(words)
     total = F.aggregate(F.sequence(F.lit(1), n + 1), F.lit(0).cast(PLACE), lambda s, i: (s + pair(F.get(ends, i - 1), F.get(ends, i))).cast(PLACE))
 
@@ -88,15 +98,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     lines = _lines(docs).select(
         _place().alias("at"), F.xxhash64("words").alias("h"), F.hash("words").alias("h2"),
-        F.xxhash64(F.slice("words", 1, MIN_WORDS // 2)).alias("head"), F.xxhash64(F.slice("words", -(MIN_WORDS // 2), MIN_WORDS // 2)).alias("tail"),
+        *[half.alias(name) for name, half in zip(HALVES, _halves(F.col("words")))],
     )
     lines = cut_lineage(lines, spark, "dedup_lines")
-    first = cut_lineage(lines.groupBy("h", "h2", "head", "tail").agg(F.min("at").alias("first"), F.max("at").alias("last")), spark, "dedup_lines")
+    first = cut_lineage(lines.groupBy("h", "h2", *HALVES).agg(F.min("at").alias("first"), F.max("at").alias("last")), spark, "dedup_lines")
     copies = lines.join(first.where("first <> last").select("h", "h2", "first"), ["h", "h2"]).where("at <> first").select("at", "first")
 
-    # lines that share their first or last words with a different line
-    alone = lambda c: first.groupBy(c).agg(F.count("*").alias("n")).where("n > 1").select(c)
-    likely = first.join(alone("head"), "head", "left_semi").select("first").unionByName(first.join(alone("tail"), "tail", "left_semi").select("first"))
+    # lines that share a half with a different line
+    halves = first.select("first", F.explode(F.array_compact(F.array(*HALVES))).alias("half"))
+    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
+    likely = halves.join(shared, "half", "left_semi").select("first")
     likely = likely.distinct().select(F.floor(F.col("first") / _LINES).cast("long").alias("doc_id"), F.pmod("first", F.lit(_LINES).cast(PLACE)).cast("int").alias("line_no"))
     wanted = cut_lineage(likely.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), spark, "dedup_wanted")
     texts = docs.join(wanted, "doc_id").select(
@@ -117,8 +128,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     changed = cut_lineage(changed, spark, "dedup_changed")
     # a copy names its earliest form, a changed line the earliest line that it is near to
     found = copies.unionByName(changed).groupBy("at").agg(F.min("first").alias("first"))
-    number = lambda c: F.floor(F.col(c) / _LINES).cast("long")
-    place = lambda c: F.pmod(F.col(c), F.lit(_LINES).cast(PLACE)).cast("int")
+    number = lambda c: F.floor(F.col(c) / _LINES).cast("long")
+    place = lambda c: F.pmod(F.col(c), F.lit(_LINES).cast(PLACE)).cast("int")
     return found.select(number("at").alias("doc_id"), place("at").alias("line_no"), number("first").alias("first_doc_id"), place("first").alias("first_line_no"))
 
 

@@ -213,7 +213,7 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
         both = pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
         return both.mapInArrow(_linked(n, percent), "a long, b long")
 
-    alike = lambda x, y: (100 * F.least(x, y) >= percent * F.greatest(x, y))
+    alike = lambda x, y: (100 * F.least(x, y) >= percent * F.greatest(x, y))
     to_hub = lists.where((F.col("doc") != F.col("hub")) & alike(F.col("n"), F.col("hub_n"))).select(
         F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")
     ).distinct()

@@ -47,7 +47,7 @@ def _measure(block: Block) -> dict[str, np.ndarray]:
     text_of = np.repeat(np.arange(block.rows), np.diff(block.cuts))
     width = chars[block.ends] - chars[block.starts]
     hashes = word_hashes(block)
-    of_text = lambda sums: sums[block.cuts[1:]] - sums[block.cuts[:-1]]
+    of_text = lambda sums: sums[block.cuts[1:]] - sums[block.cuts[:-1]]
     n_words, word_chars = np.diff(block.cuts), of_text(np.concatenate([[0], np.cumsum(width)]))
     symbols = _sums(_SYMBOL[block.data])
 

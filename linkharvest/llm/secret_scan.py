@@ -73,7 +73,7 @@ class Runs:
 
 
 def _runs(block: Block, texts: list[str | None]) -> Runs:
-    sums = lambda table: np.concatenate([[0], np.cumsum(table[block.data], dtype=np.int64)])
+    sums = lambda table: np.concatenate([[0], np.cumsum(table[block.data], dtype=np.int64)])
     digits = sums(_DIGIT)
     at = np.flatnonzero((block.ends - block.starts >= MIN_LENGTH) & (digits[block.ends] > digits[block.starts]))
     start, end = block.starts[at].copy(), block.ends[at].copy()
@@ -83,7 +83,7 @@ def _runs(block: Block, texts: list[str | None]) -> Runs:
             break
         start, end = start + head, end - (tail & (start + head < end - 1))
     secret, upper, lower, hexes = (sums(t) for t in (_SECRET, _UPPER, _LOWER, _HEXES))
-    count = lambda c: c[end] - c[start]
+    count = lambda c: c[end] - c[start]
     own = (end - start >= MIN_LENGTH) & (count(secret) == end - start) & (count(digits) > 0)
     at, start, end = at[own], start[own], end[own]
     size = end - start
@@ -212,7 +212,7 @@ def _scan(tagger: SecretTagger):
     def run(batches):
         for batch in batches:
             base, more = find_secrets(batch.column(1), tagger)
-            listed = lambda spans: ",".join(f"{KINDS[k]}:{a}:{z}" for a, k, z in sorted(spans))
+            listed = lambda spans: ",".join(f"{KINDS[k]}:{a}:{z}" for a, k, z in sorted(spans))
             columns = [pa.array([sum(k == kind for _, k, _ in b) for b in base], pa.int64()) for kind in range(3)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *columns, pa.array([listed(b) for b in base], pa.string()), pa.array([listed(b + m) for b, m in zip(base, more)], pa.string())],

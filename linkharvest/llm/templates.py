@@ -37,7 +37,7 @@ def _template(values: Column) -> Column:
 def _windows(template: Column) -> Column:
     """A hash for each run of WINDOW words; empty for shorter texts."""
     words = F.transform(F.split(template, " "), lambda w: F.xxhash64(w))
-    runs = lambda all_: F.transform(F.sequence(F.lit(1), F.size(all_) - (WINDOW - 1)), lambda i: F.xxhash64(F.slice(all_, i, WINDOW)))
+    runs = lambda all_: F.transform(F.sequence(F.lit(1), F.size(all_) - (WINDOW - 1)), lambda i: F.xxhash64(F.slice(all_, i, WINDOW)))
     short = F.array().cast("array<bigint>")
     return F.flatten(F.transform(F.array(words), lambda all_: F.when(F.size(all_) >= WINDOW, runs(all_)).otherwise(short)))
 

@@ -42,7 +42,7 @@ def _digest(payload: bytes) -> str:
 
 def _record(page, url, payload: bytes, digest: str, original, copy: int, date: str) -> bytes:
     """One record as a gzip member. ``original``: the page that has the same payload, or None."""
-    name = lambda *key: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, '/'.join(map(str, key)))}>"
+    name = lambda *key: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, '/'.join(map(str, key)))}>"
     lines = [
         "WARC/1.1", f"WARC-Type: {'response' if original is None else 'revisit'}",
         f"WARC-Record-ID: {name(page, digest, copy) if copy else name(page, digest)}", f"WARC-Date: {date}",
@@ -178,7 +178,7 @@ def _read(folder: str):
                         if headers["warc-type"] == "response":
                             payload = block.partition(b"\r\n\r\n")[2]
                             length, digest = len(payload), _digest(payload)
-                        number = lambda k: int(headers[k]) if headers.get(k) else None
+                        number = lambda k: int(headers[k]) if headers.get(k) else None
                         rows.append((number("x-page-id"), length, digest, headers["warc-type"], number("x-refers-to-page")))
                 kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())
                 columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)]
