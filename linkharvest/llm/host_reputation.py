@@ -64,11 +64,13 @@ def host_bounds(pages: DataFrame, z: float = 1.645) -> DataFrame:
     hosts = pages.groupBy("host").agg(F.count("bad").alias("n"), F.count(F.when(F.col("bad"), 1)).alias("k"))
     hosts = cut_lineage(hosts.withColumns(_names(F.col("host"))), spark, "host_outcomes")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("k").alias("k")).first()
+    # a member's own pages do not count twice: the level above speaks for its other members
+    others = (F.col("all_a") - F.col("k")) / (F.col("all_a") + F.col("all_b") - F.col("n"))
     above, share = None, F.lit(((total["k"] or 0) + 1) / ((total["n"] or 0) + 2))
     for level in LEVELS:
         keys = LEVELS[: LEVELS.index(level) + 1]
         sums = hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
-        sums = sums.withColumn("m", share) if above is None else sums.join(above, list(keys[:-1]))
+        sums = sums.withColumn("m", share) if above is None else sums.join(above, list(keys[:-1])).withColumn("m", others)
         # E (k - n m)^2 = m (1 - m) n (1 + (n - 1) r), where r = 1 / (strength + 1) is how much members differ
         spread = F.col("m") * (1 - F.col("m")) * F.col("n")
         fit = sums.agg(F.sum((F.col("k") - F.col("n") * F.col("m")) ** 2 - spread).alias("more"), F.sum(spread * (F.col("n") - 1)).alias("most")).first()
@@ -77,7 +79,7 @@ def host_bounds(pages: DataFrame, z: float = 1.645) -> DataFrame:
         a, b = F.col("k") + F.col("m") * strength, F.col("n") - F.col("k") + (1 - F.col("m")) * strength
         sums = sums.withColumns({"a": a, "b": b})
         above = cut_lineage(sums.select(*keys, "n", "a", "b"), spark, "reputation")
-        result, above = above, above.select(*keys, (F.col("a") / (F.col("a") + F.col("b"))).alias("m"))
+        result, above = above, above.select(*keys, F.col("a").alias("all_a"), F.col("b").alias("all_b"))
     mean, size = F.col("a") / (F.col("a") + F.col("b")), F.col("a") + F.col("b")
     return result.select(
         "host", F.col("n").alias("pages"), mean.alias("bad_share"),

@@ -8,7 +8,9 @@ three terms of that sum, whatever the line's length.
 
 One changed word leaves the first or the last half of a line as it was, so only lines that share
 either with another line enter the neighbourhood join. The halves are rounded down to 4, 8, 16 ...
-words, and a line whose half is longer than that of a line with one word less goes by both.
+words, and a line whose half is longer than that of a line with one word less goes by both. Of
+these lines, one word changes one quarter at most: those that share the other three with a line of
+the same length, or one word more or less, only emit keys for words in the quarter that may differ.
 """
 
 from __future__ import annotations
@@ -49,10 +51,26 @@ def _halves(words: Column) -> list[Column]:
     return ends(own) + [F.when(own != less, x) for x in ends(less)]
 
 
-def _neighbourhood(words: Column) -> Column:
+def _quarters(words: Column) -> Column:
+    """``key, low, high`` for each three quarters that a near line can share: where the differing
+    word may be, and a hash of the words before and after. Lines of ``size - 1`` and ``size`` words
+    meet in the keys made for ``size``."""
+    n = F.size(words)
+
+    def keys(size: Column) -> Column:
+        s = F.floor((size - 1) / 4).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.lit(3)), lambda k: F.struct(
+            F.xxhash64(size, k, F.slice(words, F.lit(1), k * s), F.slice(words, n - (3 - k) * s + 1, (3 - k) * s)).alias("key"),
+            (k * s + 1).alias("low"), (n - (3 - k) * s).alias("high"),
+        ))
+
+    return F.concat(keys(n), keys(n + 1))
+
+
+def _neighbourhood(words: Column, spots: Column) -> Column:
     """``kind, key``: the line itself (0), what remains without each word (1), and the same with the
     word's position (2). Lines that meet in kind 2 differ in that one word; a line of kind 0 that
-    meets one of kind 1 lacks one of its words."""
+    meets one of kind 1 lacks one of its words. ``spots`` bounds the positions to go through."""
     ends = F.concat(F.array(F.lit("")), words, F.array(F.lit("")))
     pair = lambda a, b: F.xxhash64(a, b).cast(PLACE)
     n = F.size(words)
@@ -69,7 +87,7 @@ def _neighbourhood(words: Column) -> Column:
     both = F.array(F.struct(ends.alias("ends"), total.alias("total")))
     keys = F.transform(both, lambda x: F.concat(
         F.array(F.struct(F.lit(0).alias("kind"), F.xxhash64(x["total"], n).alias("key"))),
-        F.flatten(F.transform(F.sequence(F.lit(1), n), lambda i: without(x, i))),
+        F.flatten(F.transform(F.filter(F.sequence(F.lit(1), n), lambda i: F.exists(spots, lambda s: i.between(s["low"], s["high"]))), lambda i: without(x, i))),
     ))
     return F.flatten(keys)
 
@@ -115,7 +133,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "x.line_no", _words(F.col("x.line")).alias("words"))
     near = cut_lineage(texts.select(_place().alias("at"), "words"), spark, "dedup_near")
 
-    keys = near.select("at", F.explode(_neighbourhood(F.col("words"))).alias("x")).select("at", "x.kind", "x.key")
+    spots = near.select("at", F.explode(_quarters(F.col("words"))).alias("x")).select("at", "x.*")
+    met = spots.groupBy("key").agg(F.min("at").alias("a"), F.max("at").alias("b")).where("a <> b").select("key")
+    spots = spots.join(met, "key", "left_semi").groupBy("at").agg(F.collect_set(F.struct("low", "high")).alias("spots"))
+    keys = near.join(spots, "at").select("at", F.explode(_neighbourhood(F.col("words"), F.col("spots"))).alias("x")).select("at", "x.kind", "x.key")
     keys = cut_lineage(keys, spark, "dedup_keys")
     earliest = keys.groupBy("key").agg(
         F.min(F.when(F.col("kind") == 0, F.col("at"))).alias("whole"), F.min(F.when(F.col("kind") == 1, F.col("at"))).alias("longer"),
