@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from itertools import islice
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,21 +73,29 @@ def rtrim_space(col: Column | str) -> Column:
     return F.regexp_replace(c, r"[\s\p{Z}\x{FEFF}]+$", "")
 
 
+#: lengths of the groups of hex digits in a record id
+UUID_GROUPS = (8, 4, 4, 4, 12)
+
+
+def sha1_urn(data: bytes) -> str:
+    """``<urn:uuid:...>`` from the first 32 hex digits of SHA-1 of ``data``."""
+    digits = iter(hashlib.sha1(data).hexdigest())
+    return f"<urn:uuid:{'-'.join(''.join(islice(digits, n)) for n in UUID_GROUPS)}>"
+
+
 def uuid_from_sha1(text: Column) -> Column:
-    """The first 32 hex digits of SHA-1 of ``text``, grouped 8-4-4-4-12, inside ``<urn:uuid:...>``."""
-    h = F.sha1(F.encode(text, "UTF-8"))
-    return F.concat(
-        F.lit("<urn:uuid:"),
-        F.concat_ws(
-            "-",
-            F.substring(h, 1, 8),
-            F.substring(h, 9, 4),
-            F.substring(h, 13, 4),
-            F.substring(h, 17, 4),
-            F.substring(h, 21, 12),
-        ),
-        F.lit(">"),
-    )
+    """:func:`sha1_urn` of a text column."""
+    digits = F.sha1(F.encode(text, "UTF-8"))
+    groups = [F.substring(digits, 1 + sum(UUID_GROUPS[:k]), n) for k, n in enumerate(UUID_GROUPS)]
+    return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *groups), F.lit(">"))
+
+
+def json_object(text: Column) -> Column:
+    """``text`` as a variant if it is one JSON object and nothing else, otherwise null. Of repeated
+    keys the last counts."""
+    value = F.try_parse_json(text)
+    whole = F.rtrim(F.regexp_replace(text, r"\s+$", "")).endswith("}")
+    return F.when(whole & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
 # ASCII white space: what byte-string strip() removes.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkharvest.functions.text import trim_space
+from linkharvest.functions.text import json_object, trim_space
 
 
 def _string_field(v, path: str):
@@ -29,9 +29,8 @@ def non_blank_lines(firehose_lines: DataFrame) -> DataFrame:
 
 def firehose_posts(firehose_lines: DataFrame) -> DataFrame:
     """One row per non-blank line: ``valid`` when it is a JSON object, and its string fields."""
-    lines = non_blank_lines(firehose_lines).withColumn("_v", F.try_parse_json("line"))
-    valid = F.col("_v").isNotNull() & F.schema_of_variant(F.col("_v")).startswith("OBJECT")
-    v = F.when(valid, F.col("_v"))
+    lines = non_blank_lines(firehose_lines).withColumn("_v", json_object(F.col("line")))
+    valid, v = F.col("_v").isNotNull(), F.col("_v")
     return lines.select(
         "capture_file",
         "line_no",

@@ -32,12 +32,12 @@ def all_crawl_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     blog = posts.post_crawl_requests(posts.post_activity(posts.firehose_posts(read_table(spark, data_dir, "firehose_lines")))).select(
         F.col("u").alias("url"), F.col("received_at").alias("at"), F.lit("blog").alias("source")
     )
-    return wiki.unionByName(feed).unionByName(blog)
+    return wiki.unionByName(feed).unionByName(blog).where("url <> ''")
 
 
 def unified_crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested URL once: first request time, number of requests and the sources."""
-    reqs = all_crawl_requests(spark, data_dir).where(F.col("url").isNotNull() & (F.col("url") != ""))
+    reqs = all_crawl_requests(spark, data_dir)
     return reqs.groupBy("url").agg(
         F.min("at").alias("first_at"),
         F.count(F.lit(1)).alias("n_requests"),

@@ -39,6 +39,8 @@ def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC; day and hour boundaries of every job are UTC."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # an object that repeats a key is still an object
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

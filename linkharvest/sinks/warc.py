@@ -11,15 +11,14 @@ executors can write.
 from __future__ import annotations
 
 import gzip
-import hashlib
 import os
-import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkharvest.functions.text import sha1_urn
 from linkharvest.operators.segments import assign_segments
 
 # Body of the warcinfo record that opens every file.
@@ -33,11 +32,6 @@ MANIFEST_SCHEMA = (
 )
 
 
-def record_uuid(text: bytes) -> str:
-    """``<urn:uuid:...>`` from the first 32 hex digits of SHA-1 of ``text``."""
-    return "<urn:uuid:%s>" % uuid.UUID(hashlib.sha1(text).hexdigest()[0:32])
-
-
 def warc_record_bytes(headers: list[tuple[str, str]], payload: bytes) -> bytes:
     """A serialised WARC/1.0 record with a ``Content-Length`` header."""
     head = "WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers) + f"Content-Length: {len(payload)}\r\n\r\n"
@@ -50,7 +44,7 @@ def warcinfo_member(filename: str, warc_date: str) -> bytes:
     headers = [
         ("WARC-Type", "warcinfo"),
         ("Content-Type", "application/warc-fields"),
-        ("WARC-Record-ID", record_uuid(body + warc_date.encode("ascii"))),
+        ("WARC-Record-ID", sha1_urn(body + warc_date.encode("ascii"))),
         ("WARC-Date", warc_date),
         ("WARC-Filename", filename),
     ]
