@@ -128,7 +128,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     likely = halves.join(shared, "half", "left_semi").select("first")
     likely = likely.distinct().select(F.floor(F.col("first") / _LINES).cast("long").alias("doc_id"), F.pmod("first", F.lit(_LINES).cast(PLACE)).cast("int").alias("line_no"))
     wanted = cut_lineage(likely.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), spark, "dedup_wanted")
-    texts = docs.join(wanted, "doc_id").select(
+    # the list of lines has no size bound, so it is never broadcast
+    texts = docs.join(wanted.hint("merge"), "doc_id").select(
         "doc_id", F.explode(F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line_no"), x.alias("line"))), lambda x: F.array_contains("wanted", x["line_no"]))).alias("x")
     ).select("doc_id", "x.line_no", _words(F.col("x.line")).alias("words"))
     near = cut_lineage(texts.select(_place().alias("at"), "words"), spark, "dedup_near")
@@ -160,6 +161,6 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = cut_lineage(repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone")), spark, "dedup_gone")
     gone = gone.withColumnRenamed("doc_id", "_gone_id")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    joined = docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left")
+    joined = docs.join(gone.hint("merge"), docs["doc_id"] == gone["_gone_id"], "left")
     joined = joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left))
     return joined.where(F.col("_gone").isNull() | F.col("text").rlike(r"[^\s]")).select(*docs.columns)
