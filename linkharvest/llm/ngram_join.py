@@ -115,7 +115,7 @@ def boundary(counts: np.ndarray, percent: int) -> int:
 def _postings(n: int, percent: int, counters, bound: int):
     def run(batches):
         counts = counters.value
-        levels = (4 * np.log2(1 + counts.astype(np.float64))).astype(np.uint64)
+        levels = (4 * np.log2(1 + counts.astype(np.float32))).astype(np.uint8)
         hot = counts > HOT
         for batch in batches:
             docs = batch.column(0).to_pylist()
@@ -127,7 +127,7 @@ def _postings(n: int, percent: int, counters, bound: int):
                 at = (own >> SHIFT).astype(np.int64)
                 level = levels[at]
                 first = size - least_overlap(size, percent) + 1
-                order = np.argsort((level << np.uint64(56)) | (own >> np.uint64(8)), kind="stable")[: first + 1]
+                order = np.argsort((level.astype(np.uint64) << np.uint64(56)) | (own >> np.uint64(8)), kind="stable")[: first + 1]
                 common, keys, heavy = float(level.mean()), own[order], hot[at[order]]
                 if size > bound or 100 * size > percent * bound:
                     out.append((keys[:first], row, size, np.arange(first), common, heavy[:first]))

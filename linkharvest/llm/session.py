@@ -7,12 +7,12 @@ from pyspark.sql import SparkSession
 from linkharvest.session import prepare_session
 
 ARROW_ROWS = 1_000
-ARROW_BYTES = 16 << 20
+ARROW_BYTES = 4 << 20
 
 
 def prepare(spark: SparkSession) -> None:
     """As every job of the library, and with Arrow batches small enough for whole documents: a
-    Python worker gets at most 1,000 rows or 16 MB at once, and a longer single row alone."""
+    Python worker gets at most 1,000 rows or 4 MB at once, and a longer single row alone."""
     prepare_session(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_ROWS))
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))

@@ -2,7 +2,7 @@
 
 A word is a run of bytes other than space, tab, LF, VT, FF and CR; these are ASCII, so cutting at
 bytes equals cutting at characters. Words are named by 64-bit hashes that are the same in every
-process. Texts are taken in blocks of a few megabytes, which bounds a task's memory however many
+process. Texts are taken in blocks of a megabyte, which bounds a task's memory however many
 rows an Arrow batch holds; a single longer text forms a block of its own.
 """
 
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 LONG_WORD = 64
 
 SPACE = np.zeros(256, bool)
