@@ -52,11 +52,18 @@ def drop_replayed(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("topic", "partition", "offset", "timestamp")
 
 
-def archive_tweets(spark: SparkSession, messages: DataFrame, out_dir: str, size_limit: int, time_limit: float) -> DataFrame:
+def archive_tweets(
+    spark: SparkSession, messages: DataFrame, out_dir: str, size_limit: int, time_limit: float, resume_from: DataFrame | None = None
+) -> DataFrame:
     """The archiving job over a table of deliveries: decode, build records, reject undecodable
     messages, skip replays (offsets at or below the partition's archived high-water mark),
     write rolling WARC files with a manifest and checkpoint the next offset per partition.
-    Returns the archived records with payload digests."""
+    Returns the archived records with payload digests.
+
+    ``resume_from`` takes the next offsets of an earlier run, as stored in its ``_offsets`` or given by
+    :func:`recover_offsets`; what that run archived is then left out."""
+    if resume_from is not None:
+        messages = TW.scan_topic(messages, resume_from.withColumnRenamed("next_offset", "start"))
     payloads = cut_lineage(TW.tweet_payloads(messages), spark, "archive_payloads")
     TW.tweet_rejects(payloads).write.mode("errorifexists").parquet(f"{out_dir}/_rejects")
     records = TW.drop_replayed(TW.tweet_warc_records(payloads))
@@ -64,7 +71,10 @@ def archive_tweets(spark: SparkSession, messages: DataFrame, out_dir: str, size_
     write_warc(
         spark, records, f"{out_dir}/warc", "_key", ["timestamp", "offset"], "offset", "timestamp", size_limit, time_limit
     )
-    records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset")).write.mode("errorifexists").parquet(
+    reached = records.select("topic", "partition", (F.col("offset") + 1).alias("next_offset"))
+    if resume_from is not None:  # partitions without new messages keep their place
+        reached = reached.unionByName(resume_from.select("topic", "partition", "next_offset"))
+    reached.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset")).write.mode("errorifexists").parquet(
         f"{out_dir}/_offsets"
     )
     return TW.with_digest(records).drop("_key")

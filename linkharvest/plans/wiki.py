@@ -35,7 +35,9 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_edit_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every parsable notice as a structured edit (repeats kept)."""
+    """Every parsable notice as a structured edit (repeats kept); the others are written to the
+    shared work area with their reason."""
+    notice_parse_rejects(spark, data_dir).write.parquet(work_dir(spark, "notice_rejects"))
     return _parsed(spark, data_dir).drop("channel")
 
 

@@ -6,23 +6,22 @@ to files by the roll rule (:mod:`linkharvest.operators.segments`) using the comp
 sizes, then each file is written by exactly one task: data is hash-partitioned by file number and
 sorted within partitions, and a task streams its files one after another.
 
-A file is written under a ``.open`` name and renamed when complete, so readers never see a
-partial file. File names are deterministic (prefix, UTC time of the first record, file number),
-so a retried task rewrites the same file. ``out_dir`` must be a file system path that every
-executor can write, such as a shared mount.
+Readers never see a partial file (:mod:`linkharvest.sinks.files`). File names are deterministic
+(prefix, UTC time of the first record, file number), so a retried task rewrites the same file.
+``out_dir`` is a path or URI that every executor can write.
 """
 
 from __future__ import annotations
 
 import gzip
-import os
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkharvest.operators.segments import assign_segments
+from linkharvest.sinks.files import PendingFile
+from linkharvest.sinks.members import staged_members
 
 GZIP_LEVEL = 2
 MANIFEST_SCHEMA = "file_no long, file string, n_records long, n_bytes long, first_at timestamp, last_at timestamp"
@@ -33,53 +32,36 @@ def gzip_member(data: bytes, level: int = GZIP_LEVEL) -> bytes:
     return gzip.compress(data, compresslevel=level, mtime=0)
 
 
-@F.pandas_udf(T.LongType())
-def member_size_udf(line: pd.Series) -> pd.Series:
-    """Compressed size of each line plus CRLF as its own gzip member."""
-    return line.map(lambda s: len(gzip_member(s.encode("utf-8") + b"\r\n"))).astype("int64")
+@F.pandas_udf(T.BinaryType())
+def line_member_udf(line: pd.Series) -> pd.Series:
+    """Each line plus CRLF as its own gzip member."""
+    return line.map(lambda s: gzip_member(s.encode("utf-8") + b"\r\n"))
 
 
 def _writer(out_dir: str, prefix: str):
     def write(batches):
-        cur = None
-        fh = None
-        stats = None
+        out, row = None, None
 
         def close():
-            if fh is None:
-                return None
-            fh.close()
-            final = stats["path"][: -len(".open")]
-            os.replace(stats["path"], final)
-            return {
-                "file_no": stats["file_no"],
-                "file": final,
-                "n_records": stats["n"],
-                "n_bytes": os.path.getsize(final),
-                "first_at": stats["first"],
-                "last_at": stats["last"],
-            }
+            out.publish()
+            return row | {"n_bytes": out.size}
 
         for pdf in batches:
             done = []
-            for file_no, at, line in zip(pdf["file_no"], pdf["at"], pdf["line"]):
-                if file_no != cur:
-                    row = close()
-                    if row:
-                        done.append(row)
-                    cur = file_no
-                    stamp = pd.Timestamp(at).strftime("%Y%m%d%H%M%S")
-                    path = os.path.join(out_dir, f"{prefix}-{stamp}-{int(file_no):06d}.gz.open")
-                    fh = open(path, "wb")
-                    stats = {"path": path, "file_no": int(file_no), "n": 0, "first": at, "last": at}
-                fh.write(gzip_member(line.encode("utf-8") + b"\r\n"))
-                stats["n"] += 1
-                stats["last"] = at
+            for file_no, at, member in zip(pdf["file_no"], pdf["at"], pdf["member"]):
+                if row is None or file_no != row["file_no"]:
+                    if row is not None:
+                        done.append(close())
+                    name = f"{prefix}-{pd.Timestamp(at).strftime('%Y%m%d%H%M%S')}-{int(file_no):06d}.gz"
+                    out = PendingFile(out_dir, name)
+                    row = {"file_no": int(file_no), "file": f"{out_dir}/{name}", "n_records": 0, "first_at": at}
+                out.write(member)
+                row["n_records"] += 1
+                row["last_at"] = at
             if done:
                 yield pd.DataFrame(done)
-        row = close()
-        if row:
-            yield pd.DataFrame([row])
+        if row is not None:
+            yield pd.DataFrame([close()])
 
     return write
 
@@ -98,16 +80,12 @@ def write_gzip_archive(
     """Archive ``records`` (a ``line`` column, ordered by ``order``) and return the manifest,
     one row per file, also written as parquet to ``out_dir/_manifest``. An existing manifest is
     only rewritten with ``replace`` (a replayed micro-batch rewriting its own epoch folder)."""
-    os.makedirs(out_dir, exist_ok=True)
-    sized = records.withColumn("_member", member_size_udf(F.col("line")))
-    assigned = assign_segments(
-        spark, sized, order, time_col, "_member", roll_size, None, roll_daily, out_col="file_no"
-    )
+    members = records.select(*dict.fromkeys([*order, time_col]), line_member_udf("line").alias("member"))
+    assigned = staged_members(spark, members, order, time_col, roll_size, None, roll_daily, out_col="file_no")
     manifest = (
-        assigned.select("file_no", F.col(time_col).alias("at"), "line", *order)
-        .repartition("file_no")
+        assigned.repartition("file_no")
         .sortWithinPartitions("file_no", *order)
-        .select("file_no", "at", "line")
+        .select("file_no", F.col(time_col).alias("at"), "member")
         .mapInPandas(_writer(out_dir, prefix), MANIFEST_SCHEMA)
     )
     manifest.write.mode("overwrite" if replace else "errorifexists").parquet(f"{out_dir}/_manifest")

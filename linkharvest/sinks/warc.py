@@ -2,16 +2,15 @@
 
 Records are serialised and compressed once, in an Arrow-batched pandas UDF, and the compressed
 member travels with its row. Files are assigned by the roll rule per key (a topic partition, so
-files never mix partitions), then each file is written by one task under a ``.open`` name and
-renamed when complete. File names carry the batch id, the key and the file number, so parallel
-writers never collide and a retried task rewrites the same file. ``out_dir`` must be a path all
-executors can write.
+files never mix partitions), then each file is written by one task and appears when complete
+(:mod:`linkharvest.sinks.files`). File names carry the batch id, the key and the file number, so
+parallel writers never collide and a retried task rewrites the same file. ``out_dir`` is a path or
+URI that every executor can write.
 """
 
 from __future__ import annotations
 
 import gzip
-import os
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkharvest.functions.text import sha1_urn
-from linkharvest.operators.segments import assign_segments
+from linkharvest.sinks.files import PendingFile
+from linkharvest.sinks.members import staged_members
 
 # Body of the warcinfo record that opens every file.
 WARCINFO_FIELDS = (
@@ -72,47 +72,31 @@ def resource_member_udf(
 
 def _writer(out_dir: str, prefix: str, batch_id: str):
     def write(batches):
-        cur = None
-        fh = None
-        st = None
+        out, row = None, None
 
         def close():
-            fh.close()
-            final = st["path"][: -len(".open")]
-            os.replace(st["path"], final)
-            return {
-                "file": os.path.basename(final),
-                "key": st["key"],
-                "segment_no": st["seg"],
-                "n_records": st["n"],
-                "n_bytes": os.path.getsize(final),
-                "first_order": st["first_o"],
-                "last_order": st["last_o"],
-                "first_at": st["first_at"],
-                "last_at": st["last_at"],
-            }
+            out.publish()
+            return row | {"n_bytes": out.size}
 
         for pdf in batches:
             done = []
             for key, seg, order, at, member in zip(pdf["key"], pdf["segment_no"], pdf["ord"], pdf["at"], pdf["member"]):
-                if (key, seg) != cur:
-                    if fh is not None:
+                if row is None or (key, seg) != (row["key"], row["segment_no"]):
+                    if row is not None:
                         done.append(close())
-                    cur = (key, seg)
                     stamp = pd.Timestamp(at).strftime("%Y%m%d%H%M%S")
                     safe_key = "".join(c if c.isalnum() or c in "-_." else "_" for c in str(key))
                     name = f"{prefix}-{stamp}-{batch_id}-{safe_key}-{int(seg):05d}.warc.gz"
-                    path = os.path.join(out_dir, name + ".open")
-                    fh = open(path, "wb")
-                    fh.write(warcinfo_member(name, pd.Timestamp(at).strftime("%Y-%m-%dT%H:%M:%SZ")))
-                    st = {"path": path, "key": key, "seg": int(seg), "n": 0, "first_o": int(order), "first_at": at}
-                fh.write(bytes(member))
-                st["n"] += 1
-                st["last_o"] = int(order)
-                st["last_at"] = at
+                    out = PendingFile(out_dir, name)
+                    out.write(warcinfo_member(name, pd.Timestamp(at).strftime("%Y-%m-%dT%H:%M:%SZ")))
+                    row = {"file": name, "key": key, "segment_no": int(seg), "n_records": 0, "first_order": int(order), "first_at": at}
+                out.write(member)
+                row["n_records"] += 1
+                row["last_order"] = int(order)
+                row["last_at"] = at
             if done:
                 yield pd.DataFrame(done)
-        if fh is not None:
+        if row is not None:
             yield pd.DataFrame([close()])
 
     return write
@@ -135,14 +119,11 @@ def write_warc(
     """Write tweet WARC records (``record_id, target_uri, warc_date, archive_source, payload``)
     into rolling files per ``key``; returns the manifest, also stored at ``out_dir/_manifest``.
     An existing manifest is only rewritten with ``replace`` (a replayed micro-batch)."""
-    os.makedirs(out_dir, exist_ok=True)
-    members = records.withColumn(
-        "member",
-        resource_member_udf("record_id", "target_uri", "warc_date", "archive_source", "payload"),
-    ).withColumn("_member_size", F.length("member"))
-    assigned = assign_segments(
-        spark, members, order, time_col, "_member_size", size_limit, time_limit, False, keys=[key]
+    columns = dict.fromkeys([key, *order, offset_col, time_col])
+    members = records.select(
+        *columns, resource_member_udf("record_id", "target_uri", "warc_date", "archive_source", "payload").alias("member")
     )
+    assigned = staged_members(spark, members, order, time_col, size_limit, time_limit, False, keys=[key])
     manifest = (
         assigned.select(
             F.col(key).cast("string").alias("key"),

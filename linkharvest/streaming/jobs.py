@@ -15,6 +15,7 @@ the query keeps running at ``interval``.
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -49,10 +50,13 @@ def _run(query_writer, out_dir: str, trigger_once: bool, interval: str):
 
 
 def _epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All per-epoch outputs under ``path`` (an empty frame when nothing was written yet)."""
+    """All per-epoch outputs under ``path`` (an empty frame when nothing was written yet). Any other
+    fault is raised: taken for an empty store, it would make a stream start over."""
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema + ", epoch long")
 
 
@@ -69,9 +73,11 @@ def _feed_batch(spark: SparkSession, out_dir: str, sender):
         latest = stored.groupBy("feed").agg(F.max("epoch").alias("epoch"))
         baseline = stored.join(latest, ["feed", "epoch"]).drop("epoch")
         base_ids = baseline.groupBy("feed").agg(F.max("snapshot_id").alias("_base"))
-        fresh = parsed.join(base_ids, "feed", "left").where(
-            F.col("_base").isNull() | (F.col("snapshot_id") > F.col("_base"))
-        ).drop("_base")
+        dated = parsed.join(base_ids, "feed", "left")
+        fresh = dated.where(F.col("_base").isNull() | (F.col("snapshot_id") > F.col("_base"))).drop("_base")
+        # older than what its feed was last compared with: kept aside, since its links were judged without it
+        late = dated.where(F.col("snapshot_id") < F.col("_base")).select("feed", "snapshot_id", "pos", "url")
+        late.write.mode("overwrite").parquet(f"{out_dir}/late/epoch={epoch}")
         rows = baseline.unionByName(fresh)
         pairs = FD.snapshot_pairs(rows)
         links = rows.where(F.col("pos") >= 0).select("feed", "snapshot_id", "pos", "url")
@@ -104,7 +110,8 @@ def run_feed_stream(
     trigger_once: bool = True, interval: str = "5 minutes", files_per_trigger: int = 1,
 ):
     """Diff each arriving snapshot against the stored baseline of its feed, deliver its new
-    links in batches, write the schedule log, then advance the baseline."""
+    links in batches, write the schedule log, then advance the baseline. The links of a snapshot that
+    arrives after a newer one of its feed are not scheduled but stored under ``late``."""
     prepare_session(spark)
     schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
     stream = file_stream(spark, source_dir, pattern, schema, files_per_trigger)

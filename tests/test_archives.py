@@ -4,9 +4,11 @@ import datetime as dt
 import glob
 import gzip
 import hashlib
+import json
 
 from linkharvest.operators.segments import assign_segments
 from linkharvest.operators import tweets as TW
+from linkharvest.plans.tweets import archive_tweets
 from linkharvest.sinks.archives import write_gzip_archive
 from linkharvest.sinks.warc import write_warc
 from linkharvest.sources.warc import read_warc_dir, warc_records
@@ -150,3 +152,29 @@ def test_drop_replayed_matches_model_across_buckets(spark):
     msgs = spark.createDataFrame(rows, MSG)
     got = {(r.partition, r.offset, r.timestamp) for r in TW.drop_replayed(msgs, bucket_seconds=3600).collect()}
     assert got == model_keep
+
+
+def test_archives_at_a_uri(spark, scratch):
+    lines = [("c1", i, T0 + dt.timedelta(minutes=i), f"line {i}") for i in range(5)]
+    df = spark.createDataFrame(lines, "capture_file string, line_no long, received_at timestamp, line string")
+    manifest = write_gzip_archive(spark, df, f"file://{scratch}/a", "fh", ["capture_file", "line_no"], "received_at").collect()
+    [path] = glob.glob(scratch + "/a/*.gz")
+    assert not glob.glob(scratch + "/a/*.open")
+    with open(path, "rb") as f:
+        data = f.read()
+    assert gzip.decompress(data) == b"".join(f"line {i}\r\n".encode() for i in range(5))
+    assert [(r.file, r.n_records, r.n_bytes) for r in manifest] == [("file://" + path, 5, len(data))]
+
+
+def test_archiver_resumes_from_its_stored_offsets(spark, scratch):
+    # made-up tweets
+    tweet = lambda i: json.dumps({"data": {"id": str(i), "created_at": "2024-03-01T00:00:00.000Z", "author_id": "7"}, "includes": {"users": [{"id": "7", "username": "someone"}]}}) + "\r\n"
+    rows = [("t", p, i, bytearray(tweet(i), "utf-8"), T0 + dt.timedelta(seconds=i)) for p in (0, 1) for i in range(4)]
+    rows += [("t", 0, i, bytearray(tweet(i), "utf-8"), T0 + dt.timedelta(seconds=i)) for i in (4, 5)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary, timestamp timestamp")
+    first = archive_tweets(spark, df.where("offset < 4"), scratch + "/1", 10**9, 43_200)
+    assert first.count() == 8
+    second = archive_tweets(spark, df, scratch + "/2", 10**9, 43_200, spark.read.parquet(scratch + "/1/_offsets"))
+    assert sorted((r.partition, r.offset) for r in second.collect()) == [(0, 4), (0, 5)]
+    stored = spark.read.parquet(scratch + "/2/_offsets").collect()
+    assert sorted((r.partition, r.next_offset) for r in stored) == [(0, 6), (1, 4)]

@@ -1,8 +1,10 @@
 """Streams equal their batch jobs, also when stopped and restarted from the checkpoint."""
 
 import json
+import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from linkharvest.operators import feeds as FD
@@ -115,3 +117,28 @@ def test_stall_stream_closed_sessions_match_batch(spark, sf001, scratch):
     got = {tuple(r) for r in jobs.stall_stream_output(spark, out).collect()}
     want = {tuple(r) for r in feed_stalls(spark, sf001).collect()}
     assert got and got <= want
+
+
+def test_late_snapshot_is_kept_aside(spark, scratch):
+    feed = lambda *urls: "<rss><channel>" + "".join(f"<item><link>{u}</link></item>" for u in urls) + "</channel></rss>"
+    old, new = "20240301000000", "20240302000000"
+    template = read_feed_rows(spark, [("f", new, feed("http://a.example/"))])
+    template.coalesce(1).write.mode("append").parquet(scratch + "/src")
+    jobs.run_feed_stream(spark, scratch + "/src", "*.parquet", scratch + "/out")
+    read_feed_rows(spark, [("f", old, feed("http://b.example/"))]).coalesce(1).write.mode("append").parquet(scratch + "/src")
+    jobs.run_feed_stream(spark, scratch + "/src", "*.parquet", scratch + "/out")
+    late = spark.read.parquet(scratch + "/out/late").where("pos >= 0").collect()
+    assert [(r.snapshot_id, r.url) for r in late] == [(old, "http://b.example/")]
+
+
+def read_feed_rows(spark, rows):
+    return spark.createDataFrame([(f, s, bytearray(x, "utf-8")) for f, s, x in rows], "feed string, snapshot_id string, xml binary")
+
+
+def test_unreadable_store_is_not_taken_for_an_empty_one(spark, scratch):
+    assert jobs._epochs(spark, scratch + "/none", "n long").count() == 0
+    os.makedirs(scratch + "/bad/epoch=0")
+    with open(scratch + "/bad/epoch=0/part-0.parquet", "wb") as f:
+        f.write(b"not parquet, made up for the test")
+    with pytest.raises(Exception):
+        jobs._epochs(spark, scratch + "/bad", "n long").count()
