@@ -90,12 +90,26 @@ def uuid_from_sha1(text: Column) -> Column:
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *groups), F.lit(">"))
 
 
-def json_object(text: Column) -> Column:
-    """``text`` as a variant if it is one JSON object and nothing else, otherwise null. Of repeated
+def json_value(text: Column) -> Column:
+    """``text`` as a variant if it is one JSON value and nothing else, otherwise null. Of repeated
     keys the last counts."""
-    value = F.try_parse_json(text)
-    whole = F.rtrim(F.regexp_replace(text, r"\s+$", "")).endswith("}")
-    return F.when(whole & F.schema_of_variant(value).startswith("OBJECT"), value)
+    # the parser stops after the first value; whatever follows it would have to close both an array
+    # and an object to pass unseen
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(in_object.isNotNull(), F.try_variant_get(in_array, "$[0]", "variant"))
+
+
+def json_object(text: Column) -> Column:
+    """:func:`json_value` if it is an object, otherwise null."""
+    value = json_value(text)
+    return F.when(F.schema_of_variant(value).startswith("OBJECT"), value)
+
+
+def string_field(value: Column, path: str) -> Column:
+    """A string-typed JSON field of a variant, null when missing, JSON null or not a string."""
+    kind = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    return F.when(kind == F.lit("STRING"), F.try_variant_get(value, path, "string"))
 
 
 # ASCII white space: what byte-string strip() removes.

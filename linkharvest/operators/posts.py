@@ -11,15 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkharvest.functions.text import json_object, trim_space
-
-
-def _string_field(v, path: str):
-    """A string-typed JSON field of a variant, null when missing, JSON null or not a string."""
-    return F.when(
-        F.schema_of_variant(F.try_variant_get(v, path, "variant")) == F.lit("STRING"),
-        F.try_variant_get(v, path, "string"),
-    )
+from linkharvest.functions.text import json_object, string_field, trim_space
 
 
 def non_blank_lines(firehose_lines: DataFrame) -> DataFrame:
@@ -37,10 +29,10 @@ def firehose_posts(firehose_lines: DataFrame) -> DataFrame:
         "received_at",
         "line",
         F.coalesce(valid, F.lit(False)).alias("valid"),
-        _string_field(v, "$.verb").alias("verb"),
-        _string_field(v, "$.published").alias("published"),
-        _string_field(v, "$.target.url").alias("blog_url"),
-        _string_field(v, "$.object.permalinkUrl").alias("permalink"),
+        string_field(v, "$.verb").alias("verb"),
+        string_field(v, "$.published").alias("published"),
+        string_field(v, "$.target.url").alias("blog_url"),
+        string_field(v, "$.object.permalinkUrl").alias("permalink"),
     )
 
 

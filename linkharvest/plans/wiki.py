@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkharvest.operators import crawl, edits, lookups
+from linkharvest.operators.dimensions import broadcast_if_small
 from linkharvest.operators.numbering import global_row_number
 from linkharvest.session import cut_lineage, prepare_session, work_dir
 from linkharvest.sinks.delivery import deliver_batches
@@ -111,6 +112,22 @@ def lookup_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.lookup_latency(_staged_pairs(spark, data_dir))
 
 
+def lookup_latency_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipt-to-response delays per channel tier and lookup kind."""
+    notices = _notices(spark, data_dir).withColumn("channel", edits.channel_used())
+    planned = edits.edit_api_requests(edits.parse_edit_notices(notices).dropDuplicates(["line_id"]))
+    paired = lookups.pair_lookups(planned, read_table(spark, data_dir, "api_responses"))
+    tiers = broadcast_if_small(read_table(spark, data_dir, "wiki_channels").select("channel", "tier"))
+    paired = paired.join(tiers, "channel", "left").select("tier", "kind", "received_at", "fetched_at")
+    return lookups.lookup_latency_by_tier(cut_lineage(paired, spark, "lookup_pairs"))
+
+
+def lookup_response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of API responses that the edit job cannot use, with the reason."""
+    prepare_session(spark)
+    return lookups.response_rejects(read_table(spark, data_dir, "api_responses"))
+
+
 def lookup_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of planned API lookups answered, per language, lookup kind and UTC day."""
     paired = _all_paired(spark, data_dir).select("line_id", "language", "kind", "received_at", "fetched_at")
@@ -174,8 +191,17 @@ def _crawl_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_notice_crawl_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole edit-notice job: one crawl request per useful link of each monitored human article
-    edit, with the citing article as referrer."""
-    return _crawl_requests(spark, data_dir).select("line_id", "pos", "u", "v")
+    edit, with the citing article as referrer.
+
+    The requests are written to the shared work area, and beside them, with their reasons, the
+    notices that cannot be parsed and the responses that hold no result."""
+    prepare_session(spark)
+    out = work_dir(spark, "wiki_notice_crawl")
+    notices = job_notices(read_table(spark, data_dir, "edit_notices"), read_table(spark, data_dir, "wiki_channels"))
+    edits.notice_parse_rejects(notices).write.parquet(f"{out}/notice_rejects")
+    lookup_response_rejects(spark, data_dir).write.parquet(f"{out}/response_rejects")
+    _crawl_requests(spark, data_dir).select("line_id", "pos", "u", "v").write.parquet(f"{out}/requests")
+    return spark.read.parquet(f"{out}/requests")
 
 
 def wiki_crawl_batches(spark: SparkSession, data_dir: str, sender=None) -> DataFrame:
