@@ -8,14 +8,13 @@ from linkharvest.session import prepare_session
 
 ARROW_ROWS = 1_000
 ARROW_BYTES = 4 << 20
-SCAN_ROWS = 256
 
 
-def prepare(spark: SparkSession) -> None:
+def prepare(spark: SparkSession, scan_rows: int = 4096) -> None:
     """As every job of the library, and with Arrow batches small enough for whole documents: a
-    Python worker gets at most 1,000 rows or 4 MB at once, and a longer single row alone. Parquet
-    scans take 256 rows at once, since a column vector of 4,096 texts grows to many megabytes."""
+    Python worker gets at most 1,000 rows or 4 MB at once, and a longer single row alone.
+    ``scan_rows`` is how many rows a Parquet scan decodes at once."""
     prepare_session(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_ROWS))
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))
-    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(SCAN_ROWS))
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(scan_rows))

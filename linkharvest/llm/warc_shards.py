@@ -135,7 +135,7 @@ def write_page_archives(
     before it would exceed ``file_bytes``, unless a single record does.
     """
     spark = pages.sparkSession
-    prepare(spark)
+    prepare(spark, scan_rows=256)  # a column vector of 4,096 pages grows to many megabytes
     html = F.coalesce("html", F.lit(""))
     slim = pages.select("page_id", F.octet_length(html).cast("long").alias("size"), F.sha1(html.cast("binary")).alias("sha"))
     slim = cut_lineage(slim, spark, "page_digests")
