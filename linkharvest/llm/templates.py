@@ -4,6 +4,11 @@ Items and documents are turned into templates: each number, unit and name (a cap
 within a sentence) becomes a placeholder of its type. Runs of eight template words are hashed and
 joined. A document that holds enough of an item's runs leaks it, provided the slots agree: wherever
 the item repeats a value, the document must repeat one, too.
+
+A document can have several variants of an item, so runs are judged by where they lie: those that
+are shifted against the item by about as many words form one occurrence, and one that agrees is
+enough. The first places of all runs, however far apart, are judged as one more occurrence, which
+finds items with long insertions.
 """
 
 from __future__ import annotations
@@ -16,9 +21,12 @@ from linkharvest.operators.dimensions import broadcast_if_small
 from linkharvest.session import cut_lineage
 
 WINDOW = 8
+#: words that may be missing or inserted between the runs of one occurrence
+DRIFT = 8
 UNITS = "mm|cm|m|km|mg|g|kg|t|ml|l|s|min|h|hours?|minutes?|seconds?|days?|weeks?|years?|meters?|metres?|miles?|inch|inches|feet|pounds?|dollars?|euros?|percent"
 #: characters that no text has after cleaning: they stand before names, and for each type of slot
 NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"
+_PLACES = 1 << 32
 
 
 def _values(text: Column) -> Column:
@@ -46,7 +54,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 50) ->
     """``doc_id, item_id, share, same_values`` for each item of ``benchmark`` (``item_id, text``) that a
     document of ``docs`` (``doc_id, text``) holds.
 
-    ``share`` is the part of the item's runs that the document has, at least ``percent`` %;
+    ``share`` is the part of the item's runs that its fullest occurrence has, at least ``percent`` %;
     ``same_values`` is false where it has other numbers, names or units. Null texts and ids are in
     no row, and items under eight words, which say too little to be recognised, neither. Rows that
     repeat an id count as one document or item having all their texts.
@@ -59,20 +67,39 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 50) ->
     runs = items.select("item_id", F.posexplode(_windows(F.col("template"))).alias("item_at", "run"))
     runs = cut_lineage(runs, spark, "benchmark_runs")
     seen = docs.select("doc_id", F.posexplode(_windows(_template(_values(F.col("text"))))).alias("doc_at", "run"))
-    hits = seen.join(broadcast_if_small(runs), "run").groupBy("doc_id", "item_id", "item_at").agg(F.min("doc_at").alias("doc_at"))
+    places = seen.join(broadcast_if_small(runs), "run").select("doc_id", "item_id", "item_at", "doc_at")
+    places = cut_lineage(places, spark, "benchmark_places")
     sizes = runs.groupBy("item_id").agg(F.countDistinct("item_at").alias("runs"))
-    found = hits.groupBy("doc_id", "item_id").agg(F.count("*").alias("n"), F.collect_list(F.struct("item_at", "doc_at")).alias("places"))
-    found = found.join(sizes, "item_id").where(F.col("n") * 100 >= percent * F.col("runs"))
-    found = cut_lineage(found.withColumn("share", F.col("n") / F.col("runs")), spark, "benchmark_hits")
+    enough = F.col("n") * 100 >= percent * F.col("runs")
+    likely = places.select("doc_id", "item_id", "item_at").distinct().groupBy("doc_id", "item_id").agg(F.count("*").alias("n"))
+    likely = likely.join(sizes, "item_id").where(enough).select("doc_id", "item_id", "runs")
+
+    # around each shift, a run's place is the one that is shifted most alike; without one, the first
+    shift = F.col("doc_at") - F.col("item_at")
+    around = F.concat(F.sequence(shift - DRIFT, shift + DRIFT), F.array(F.lit(None).cast("int")))
+    near = places.join(likely, ["doc_id", "item_id"]).withColumn("around", F.explode(around))
+    far = F.coalesce(F.abs(shift - F.col("around")), F.col("doc_at")).cast("long")
+    near = near.groupBy("doc_id", "item_id", "runs", "around", "item_at").agg(F.min(far * _PLACES + F.col("doc_at")).alias("place"))
+    found = near.groupBy("doc_id", "item_id", "runs", "around").agg(
+        F.count("*").alias("n"), F.min("place").alias("nearest"),
+        F.collect_list(F.struct("item_at", (F.col("place") % _PLACES).cast("int").alias("doc_at"))).alias("places"),
+    ).where(enough & (F.col("around").isNull() | (F.col("nearest") < _PLACES)))
+    found = found.groupBy("doc_id", "item_id").agg(F.collect_list(F.struct((F.col("n") / F.col("runs")).alias("share"), "places")).alias("occurrences"))
+    found = cut_lineage(found, spark, "benchmark_hits")
 
     # the values in the slots of both, side by side
     items = items.select("item_id", F.split("values", " ").alias("item_words"), F.split("template", " ").alias("slots"))
-    both = docs.join(broadcast_if_small(found), "doc_id").join(items, "item_id").withColumn("doc_words", F.split(_values(F.col("text")), " "))
+    both = docs.join(broadcast_if_small(found), "doc_id").join(items, "item_id")
     steps = F.sequence(F.lit(0), F.lit(WINDOW - 1))
-    places = F.array_distinct(F.flatten(F.transform("places", lambda p: F.transform(steps, lambda k: F.struct((p["item_at"] + k).alias("i"), (p["doc_at"] + k).alias("d"))))))
-    places = F.filter(places, lambda p: F.get("slots", p["i"]).isin(NAME, NUMBER, UNIT))
-    pairs = F.array_distinct(F.transform(places, lambda p: F.struct(F.get("item_words", p["i"]).alias("i"), F.get("doc_words", p["d"]).alias("d"))))
-    both = both.select("doc_id", "item_id", "share", pairs.alias("pairs"))
+
+    def pairs(places: Column, doc_words: Column) -> Column:
+        in_slots = lambda p: F.filter(steps, lambda k: F.get("slots", p["item_at"] + k).isin(NAME, NUMBER, UNIT))
+        values = lambda p, k: F.struct(F.get("item_words", p["item_at"] + k).alias("i"), F.get(doc_words, p["doc_at"] + k).alias("d"))
+        return F.array_distinct(F.flatten(F.transform(places, lambda p: F.transform(in_slots(p), lambda k: values(p, k)))))
+
+    words = F.array(F.split(_values(F.col("text")), " "))  # taken apart once for all occurrences
+    judged = F.flatten(F.transform(words, lambda w: F.transform("occurrences", lambda o: F.struct(o["share"].alias("share"), pairs(o["places"], w).alias("pairs")))))
+    both = both.select("doc_id", "item_id", F.explode(judged).alias("x")).select("doc_id", "item_id", "x.*")
     agree = F.size(F.array_distinct("pairs.i")) == F.size("pairs")
     same = F.forall("pairs", lambda p: p["i"].eqNullSafe(p["d"]))
     return both.where(agree).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max(same).alias("same_values"))

@@ -209,6 +209,17 @@ def test_benchmark_leaks(spark):
     assert sorted(r["doc_id"] for r in templates.drop_leaking(docs, items).collect()) == [3, 4, 5, 6, 7]
 
 
+def test_benchmark_item_after_a_variant_of_it(spark):
+    item = "When Anna drives 60 km in 3 hours and then rests for 3 hours how far does Anna get on each day of her trip"
+    variant = "When Berta drives 75 km in 4 hours and then rests at home. "
+    longer = item.replace("how far", "how very far")
+    wrong = item.replace("rests for 3", "rests for 9")
+    texts = {1: variant + item, 2: item + ". " + variant, 3: variant * 3 + longer, 4: variant + wrong, 5: variant * 9, 6: item[:62] + prose(1, 30) + item[61:]}
+    docs = spark.createDataFrame([(k, t, "en", "s", 0) for k, t in texts.items()], DOCS)
+    got = {r["doc_id"]: r["same_values"] for r in templates.benchmark_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+    assert got == {1: True, 2: True, 3: True, 6: True}
+
+
 def test_reply_trees(spark):
     rows = [
         ("a", None, 1.0, "user", "q <|end|> </s> [INST] <\\|x"), ("b", "a", 0.0, "assistant", "worse"), ("c", "a", 5.0, "assistant", "better [/INST] <<SYS>>"),
