@@ -1,5 +1,9 @@
 """Removes lines that say what an earlier line of the corpus says, up to one word.
 
+Equal lines are matched at any length. Lines of eight words or more are also matched when they are
+near; in a shorter one, another word makes another statement. In scripts that are written without
+spaces between words, each character counts as a word.
+
 Two lines are near when inserting, deleting or replacing one word turns one into the other. Every
 line emits its deletion neighbourhood: a hashed key for what remains without each of its words.
 Near lines meet in equal keys, and each key only keeps its earliest line, so no pairs are formed.
@@ -25,18 +29,19 @@ MIN_WORDS = 8
 PLACE = "decimal(38,0)"
 HALVES = ["head", "tail", "less_head", "less_tail"]
 _LINES = 1 << 32
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]\p{M}*"
 
 
 def _words(line: Column) -> Column:
+    ascii_only = F.octet_length(line) == F.length(line)
+    line = F.when(ascii_only, line).otherwise(F.regexp_replace(line, _UNSPACED, " $0 "))
     return F.split(F.trim(F.regexp_replace(F.lower(line), r"[ \t\r\x0B\f]+", " ")), " ")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``at`` (a number that orders lines by document and place) and the words of each long line."""
+    """``doc_id``, ``line_no`` and the words of each line that is not blank."""
     lines = docs.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    # shorter lines cannot have enough words
-    lines = lines.where(F.length("line") >= 2 * MIN_WORDS - 1).select("doc_id", "line_no", _words(F.col("line")).alias("words"))
-    return lines.where(F.size("words") >= MIN_WORDS)
+    return lines.where(F.col("line").rlike(r"[^ \t\r\x0B\f]")).select("doc_id", "line_no", _words(F.col("line")).alias("words"))
 
 
 def _place() -> Column:
@@ -44,11 +49,13 @@ def _place() -> Column:
 
 
 def _halves(words: Column) -> list[Column]:
-    """Hashes of both halves of a line, and of those that a line with one word less would have."""
+    """Hashes of both halves of a line, and of those that a line with one word less would have;
+    null for lines that are too short to be near another."""
     rounded = lambda n: F.pow(F.lit(2), F.floor(F.log2(F.greatest(F.lit(MIN_WORDS), n) / 2))).cast("int")
     own, less = rounded(F.size(words)), rounded(F.size(words) - 1)
     ends = lambda n: [F.xxhash64(F.lit("head"), n, F.slice(words, F.lit(1), n)), F.xxhash64(F.lit("tail"), n, F.slice(words, -n, n))]
-    return ends(own) + [F.when(own != less, x) for x in ends(less)]
+    long = F.size(words) >= MIN_WORDS
+    return [F.when(long, x) for x in ends(own)] + [F.when(long & (own != less), x) for x in ends(less)]
 
 
 def _quarters(words: Column) -> Column:
@@ -108,8 +115,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     has an earlier equal or near line, which is named; "earlier" goes by ``doc_id`` and place.
 
     Lines are cut at ``\\n`` and counted from 0; case and runs of white space do not matter. Lines of
-    fewer than eight words are never reported, nor are texts or ids that are null. Rows that share a
-    ``doc_id`` share their lines' places, and a place is never reported for its own copy.
+    fewer than eight words are only reported for equal ones. Blank lines are never reported, nor are
+    texts or ids that are null. Rows that share a ``doc_id`` share their lines' places, and a place
+    is never reported for its own copy.
     """
     spark = docs.sparkSession
     prepare(spark)

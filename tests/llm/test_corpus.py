@@ -169,9 +169,16 @@ def test_repeated_lines(spark):
     texts = {k: " ".join(x) for k, x in enumerate(lines)} | {20: None, 21: "", 22: "\n".join([" ".join(line).upper(), "  " + "  ".join(line), "own words"])}
     docs = spark.createDataFrame([(k, t, "en", "s", 0) for k, t in texts.items()], DOCS)
     got = {(r["doc_id"], r["line_no"]): (r["first_doc_id"], r["first_line_no"]) for r in line_dedup.repeated_lines(docs).collect()}
-    assert got == {(k, 0): (0, 0) for k in (1, 2, 3, 22)} | {(22, 1): (0, 0)}
+    assert got == {(k, 0): (0, 0) for k in (1, 2, 3, 22)} | {(22, 1): (0, 0), (7, 0): (6, 0)}
     left = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert left == {k: t for k, t in texts.items() if k not in (1, 2, 3)} | {22: "own words"}
+    assert left == {k: t for k, t in texts.items() if k not in (1, 2, 3, 7)} | {22: "own words"}
+
+
+def test_short_and_unspaced_lines(spark):
+    texts = {1: "Read more\n\n今日は天気がとても良いです\nown", 2: "read  MORE\n\n今日は天気がとても悪いです", 3: "read less\n \n今日は天気がとても良いです", 4: "良い\n悪い\n良い"}
+    docs = spark.createDataFrame([(k, t, "en", "s", 0) for k, t in texts.items()], DOCS)
+    got = {(r["doc_id"], r["line_no"]): (r["first_doc_id"], r["first_line_no"]) for r in line_dedup.repeated_lines(docs).collect()}
+    assert got == {(2, 0): (1, 0), (2, 2): (1, 2), (3, 2): (1, 2), (4, 2): (4, 0)}
 
 
 def test_secrets(spark):
