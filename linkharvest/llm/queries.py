@@ -48,7 +48,7 @@ def token_archive(spark: SparkSession, data_dir: str, tokenizers: str | None = N
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judges every page's URL by the rules and by its host's reputation."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url", host_reputation.looks_bad(F.col("html")).alias("bad"))
+    pages = host_reputation.label_pages(read_table(spark, data_dir, "pages"))
     return host_reputation.judge_urls(pages, ALLOWED, BLOCKED)
 
 

@@ -41,7 +41,8 @@ def _twice(keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def _measure(block: Block) -> dict[str, np.ndarray]:
+def measure(block: Block) -> dict[str, np.ndarray]:
+    """The counts and verdicts of :func:`repetition_report` for each text of a block."""
     letters = (block.data & 0xC0) != 0x80  # a character's first byte
     chars = _sums(letters)
     text_of = np.repeat(np.arange(block.rows), np.diff(block.cuts))
@@ -92,7 +93,7 @@ def _measure(block: Block) -> dict[str, np.ndarray]:
 
 def _reports(batches):
     for batch in batches:
-        parts = [_measure(b) for b in blocks(batch.column(1))]
+        parts = [measure(b) for b in blocks(batch.column(1))]
         if parts:
             columns = {k: pa.array(np.concatenate([p[k] for p in parts])) for k in parts[0]}
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns.values()], names=["doc_id", *columns])
@@ -112,7 +113,7 @@ def repetition_report(docs: DataFrame) -> DataFrame:
 def _keep(column: int):
     def run(batches):
         for batch in batches:
-            parts = [_measure(b)["kept"] for b in blocks(batch.column(column))]
+            parts = [measure(b)["kept"] for b in blocks(batch.column(column))]
             if parts:
                 yield batch.filter(pa.array(np.concatenate(parts)))
 

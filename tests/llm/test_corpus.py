@@ -163,6 +163,18 @@ def test_url_rules_and_reputation(spark):
     assert [got[k]["verdict"] for k in (1, 3, 7, 100, 200, 300)] == ["allow", "block", "block", "block", "allow", "allow"]
 
 
+def test_reputation_goes_by_the_share_of_the_crawl(spark):
+    rows = [(1000 * h + k, f"http://h{h}.org/{k}", k % 20 == 0 or (h == 0 and k % 5 < 2)) for h in range(20) for k in range(200)]
+    judged = host_reputation.judge_urls(spark.createDataFrame(rows, "page_id long, url string, bad boolean"), [], [])
+    assert {r["host"] for r in judged.where("verdict = 'block'").collect()} == {"h0.org"}
+
+
+def test_page_labels(spark):
+    texts = {1: prose(1, 90), 2: prose(2, 30) + " " + prose(3, 12) * 6, 3: prose(4, 20) + " # | # |", 4: prose(5, 9), 5: "", 6: None}
+    pages = spark.createDataFrame([(k, "u", t and f"<p class='a'>{t}</p><script>a | b | c</script>") for k, t in texts.items()], "page_id long, url string, html string")
+    assert {r["page_id"]: r["bad"] for r in host_reputation.label_pages(pages).collect()} == {1: False, 2: True, 3: True, 4: False, 5: None, 6: None}
+
+
 def test_repeated_lines(spark):
     line = prose(20, 12).split(" ")
     lines = [line, line[:5] + ["new"] + line[6:], line[:3] + line[4:], line[:7] + ["more"] + line[7:], line[:2] + ["a", "b"] + line[4:], line[::-1], line[:7], line[:7]]
