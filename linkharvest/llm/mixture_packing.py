@@ -1,11 +1,12 @@
-"""Packing token sequences so that every stretch of training data has the same mixture of sources.
+"""Packing token sequences so that every sequence has the same mixture of sources.
 
-Each source is a queue of token ids. A round serves ``round_sequences`` sequences' worth of
-tokens, and each source is owed its share of them; what it gets too little or too much is its
-deficit, which the next round carries on. Always the source whose next token is most overdue is
-served, so after any number of tokens no source is ahead or behind by more than about one. How
-much each queue has given before any round therefore follows from the queues' lengths alone: every
-task starts at its own documents with the right deficits, without knowing the rounds before.
+Each source is a queue of token ids with a target share. A round serves a sequence's worth of
+tokens (or several), and each source is owed its share of them; what it gets too little or too much
+is its deficit, which the next round carries on. Always the source whose next token is most overdue
+is served, so after any number of tokens no source is ahead or behind by more than about one. When
+a queue runs dry, the others go on in proportion to their own shares, until all tokens are packed.
+How much each queue has given before any round therefore follows from lengths and shares alone:
+every task starts at its own documents with the right deficits, without knowing the rounds before.
 
 A round lays its sources side by side and is cut into sequences; only the very last sequence of
 the corpus can be short.
@@ -15,7 +16,9 @@ from __future__ import annotations
 
 import heapq
 import zlib
+from bisect import bisect_right
 from functools import lru_cache
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -34,32 +37,47 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 class Mixture:
     """How much of each queue has been served before each round."""
 
-    def __init__(self, totals: list[int], round_tokens: int):
+    def __init__(self, totals: list[int], round_tokens: int, shares: list[float] | None = None):
         self.totals, self.round_tokens, self.total = totals, round_tokens, sum(totals)
+        self.shares = shares or totals
         self.served = lru_cache(maxsize=4096)(self._served)
+        # until each queue runs dry: the time, the tokens served by then, and the shares left after it
+        self.dry, time, tokens, left = [(0.0, 0.0, float(sum(self.shares)))], 0.0, 0.0, float(sum(self.shares))
+        by_end = sorted((n / share, share) for n, share in zip(totals, self.shares))
+        for k, (end, share) in enumerate(by_end):
+            tokens, time, left = tokens + (end - time) * left, end, sum(x for _, x in by_end[k + 1 :])
+            self.dry.append((time, tokens, left))
 
     def _served(self, rounds: int) -> tuple[int, ...]:
-        # token j of a queue of n is due at (j + 1/2) / n; the first `wanted` due tokens have been served
+        # token j of a queue with share s is due at (j + 1/2) / s; the first `wanted` due tokens have been served
         wanted = min(rounds * self.round_tokens, self.total)
         if wanted == self.total:
             return tuple(self.totals)
-        early = max(0.0, (wanted - len(self.totals)) / self.total)
-        given = [min(n, max(0, int(np.ceil(n * early - 0.5)))) for n in self.totals]
-        due = [((g + 0.5) / n, k) for k, (g, n) in enumerate(zip(given, self.totals)) if g < n]
+        sure = max(0, wanted - len(self.totals))
+        time, tokens, left = self.dry[max(0, bisect_right(self.dry, sure, key=lambda x: x[1]) - 1)]
+        early = time + (sure - tokens) / left if left else time
+        given = [min(n, max(0, ceil(s * early - 0.5))) for n, s in zip(self.totals, self.shares)]
+        due = [((g + 0.5) / s, k) for k, (g, n, s) in enumerate(zip(given, self.totals, self.shares)) if g < n]
         heapq.heapify(due)
         for _ in range(wanted - sum(given)):
             _, k = due[0]
             given[k] += 1
             if given[k] < self.totals[k]:
-                heapq.heapreplace(due, ((given[k] + 0.5) / self.totals[k], k))
+                heapq.heapreplace(due, ((given[k] + 0.5) / self.shares[k], k))
             else:
                 heapq.heappop(due)
         return tuple(given)
 
+    def _round(self, queue: int, start: int) -> int:
+        """About the round in which a queue's token is served."""
+        due = (start + 0.5) / self.shares[queue]
+        time, tokens, left = self.dry[max(0, bisect_right(self.dry, due, key=lambda x: x[0]) - 1)]
+        return int((tokens + (due - time) * left) / self.round_tokens)
+
     def places(self, queue: int, start: int, length: int):
         """``(taken, place, count)``: runs of a queue's tokens and where they lie in the packed corpus."""
         taken = 0
-        k = int((start + 0.5) / self.totals[queue] * self.total / self.round_tokens)
+        k = self._round(queue, start)
         while self.served(k)[queue] > start:
             k -= 1
         while taken < length:
@@ -95,9 +113,9 @@ def _queue(tokenizer: str, end_id: int):
     return run
 
 
-def _pack(names: list[str], totals: list[int], length: int, round_sequences: int):
+def _pack(names: list[str], totals: list[int], shares: list[float], length: int, round_sequences: int):
     def run(batches):
-        mixture, queues = Mixture(totals, length * round_sequences), {name: k for k, name in enumerate(names)}
+        mixture, queues = Mixture(totals, length * round_sequences, shares), {name: k for k, name in enumerate(names)}
         for batch in batches:
             out = [[] for _ in range(8)]
             docs, sources, starts, sizes = (batch.column(k).to_pylist() for k in range(4))
@@ -116,15 +134,20 @@ def _pack(names: list[str], totals: list[int], length: int, round_sequences: int
     return run
 
 
-def pack_mixture(docs: DataFrame, tokenizer: str, end_id: int, length: int = 1024, round_sequences: int = 32) -> DataFrame:
+def pack_mixture(
+    docs: DataFrame, tokenizer: str, end_id: int, length: int = 1024, round_sequences: int = 1, targets: dict[str, float] | None = None
+) -> DataFrame:
     """Where every token of ``docs`` (``doc_id``, ``text``, ``source``) lies in sequences of ``length``.
 
     One row for each piece of a document: ``start`` and ``length`` within its ids (the text's and
     ``end_id``), their checksum, and ``sequence_id`` and ``offset``. Each round of
-    ``round_sequences`` sequences holds the sources in the corpus's own proportions. A null text is
+    ``round_sequences`` sequences holds the sources in proportion to ``targets``, which are above 0; a
+    source without a target has its share of the corpus's tokens (0 to 1) for one. A null text is
     empty and has the end id alone; null and empty sources share a queue; repeated rows are packed
     each on their own. The table of sources, which every task gets, is one row for each source.
     """
+    if any(not share > 0 for share in (targets or {}).values()):
+        raise ValueError("target shares must be above 0")
     spark = docs.sparkSession
     prepare(spark)
     folder = work_dir(spark, "token_queues")
@@ -139,4 +162,6 @@ def pack_mixture(docs: DataFrame, tokenizer: str, end_id: int, length: int = 102
     placed = queued.join(parts.drop("n"), ["source", "task"]).select(
         "doc_id", "source", (F.col("before") + F.col("task_start")).alias("start"), "doc_tokens", "ids"
     )
-    return placed.mapInArrow(_pack([s for s, _ in totals], [n for _, n in totals], length, round_sequences), PIECES)
+    whole = sum(n for _, n in totals)
+    shares = [(targets or {}).get(s, n / whole) for s, n in totals]
+    return placed.mapInArrow(_pack([s for s, _ in totals], [n for _, n in totals], shares, length, round_sequences), PIECES)

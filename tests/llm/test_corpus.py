@@ -131,6 +131,28 @@ def test_every_round_has_the_mixture():
         before = now
 
 
+def test_target_shares_hold_until_a_queue_runs_dry():
+    totals, shares = [60_000, 5_000, 20_011], [1.0, 1.0, 2.0]
+    mixture = mixture_packing.Mixture(totals, 100, shares)
+    steps = [tuple(b - a for a, b in zip(mixture.served(k), mixture.served(k + 1))) for k in range(851)]
+    assert all(abs(a - 25) <= 1 and abs(b - 25) <= 1 and abs(c - 50) <= 1 for a, b, c in steps[:199])
+    assert all(abs(a - 33) <= 2 and b == 0 for a, b, _ in steps[202:320]) and steps[500] == (100, 0, 0)
+    assert tuple(map(sum, zip(*steps))) == tuple(totals)
+    places = sorted((place, count) for queue, n in enumerate(totals) for start in range(0, n, 997) for _, place, count in mixture.places(queue, start, min(997, n - start)))
+    end = 0
+    for place, count in places:
+        assert place == end
+        end += count
+    assert end == sum(totals)
+
+
+def test_each_sequence_has_the_targets(spark):
+    docs = spark.createDataFrame([(k, prose(k, 200), "en", "ab"[k % 4 == 0], 0) for k in range(40)], DOCS)
+    packed = mixture_packing.pack_mixture(docs, os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json", 0, length=64, targets={"a": 1, "b": 1})
+    first = packed.where("sequence_id < 20").groupBy("sequence_id", "source").agg(F.sum("length").alias("n")).collect()
+    assert len(first) == 40 and all(abs(r["n"] - 32) <= 1 for r in first)
+
+
 def test_page_archives(spark):
     texts = {3: "<p>a</p>", 1: "<p>a</p>", 2: None, 5: "", 4: "é\r\n\r\nWARC/1.1", 6: "x" * 300_000}
     pages = spark.createDataFrame([(k, None if k == 4 else f"http://a.example/{k}", t) for k, t in texts.items()], "page_id long, url string, html string")
