@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkharvest.llm import host_reputation, line_dedup, mixture_packing, ngram_join, repetition, secret_scan, templates, token_files, warc_shards
+from linkharvest.llm import host_reputation, line_dedup, mixture_packing, ngram_join, periodic_runs, prefix_counts, repetition, secret_scan, templates, token_files, warc_shards
 from linkharvest.session import work_dir
 from linkharvest.sources.tables import read_table
 
@@ -71,3 +71,30 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Packs all documents into sequences of 1,024 tokens with an even mixture of sources."""
     return mixture_packing.pack_mixture(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json", tokenizers), end_id=0)
+
+
+def token_counts(spark: SparkSession, data_dir: str, limit: int = 2048, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every document, and how many of its characters fit within ``limit`` tokens."""
+    found = prefix_counts.prefix_counts(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json", tokenizers))
+    n_tokens = prefix_counts.tokens_in(F.col("counts"))
+    return found.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"), prefix_counts.chars_within(F.col("counts"), limit).alias("chars_within"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For each document the number of its periodic runs, the longest one, and hashes of all runs and
+    of the text without their repeated periods. Without runs, the longest one is null."""
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    found = found.withColumn("longest", longest)
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).cast("long").alias("exponent_milli"), F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def repeated_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periodic runs of all documents, as digests."""
+    return run_digests(read_table(spark, data_dir, "documents"))
