@@ -16,12 +16,14 @@ import json
 import re
 import sys
 import unicodedata
+from array import array
 from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
@@ -64,17 +66,18 @@ class PrefixCounter:
         self.fits = _Known(lambda ab: tokens(inner, ab[0] + ab[1]) == pair(*ab))
         self.fits_at_end = _Known(lambda ab: tokens(self.tokenizer.model, ab[0] + ab[1]) == pair(ab[0], ab[1] + self.end))
         self.words = _Known(self._word)
-        self.beginnings: dict[str, tuple[str, int, int]] = {}
+        self.beginnings = {"": ("", 0, b"")}
+        self.split = regex.compile(steps[0]["pattern"]["Regex"])
         markers = [t["content"] for t in rules["added_tokens"]]
         self.markers = re.compile("|".join(map(re.escape, markers))) if markers else None
 
-    def _state(self, shown: str, at: int, before: list) -> tuple[str, int, int]:
+    def _state(self, shown: str, at: int, before) -> tuple[str, int, int]:
         """The last token and the number of tokens of ``shown[:at]`` inside a word, and the number if
-        the word ends there; ``before`` has the same for all shorter prefixes."""
+        the word ends there; ``before`` gives the same for a shorter prefix."""
         last, inside, ended = "", 0, 0
         for start in range(at - 1, max(at - self.longest, 0) - 1, -1):
             token = shown[start:at]
-            ahead, count, _ = before[start]
+            ahead, count, _ = before(start)
             if not inside and token in self.vocab and self.fits[ahead, token]:
                 last, inside = token, count + 1
             if not ended and token + self.end in self.vocab and self.fits_at_end[ahead, token]:
@@ -83,56 +86,65 @@ class PrefixCounter:
                 break
         return last, inside, ended
 
+    def _symbols(self, shown: str) -> bytes:
+        """Tokens of each prefix of a piece, by its bytes, as 32-bit integers. Words share their
+        beginnings, so those are remembered with their counts; all shorter ones are known then."""
+        known, begun = min(len(shown), LONG_WORD), self.beginnings
+        if len(begun) >= 2 * MAX_PARTS:
+            begun.clear()
+            begun[""] = ("", 0, b"")
+        while (state := begun.get(shown[:known])) is None:
+            known -= 1
+        counts = state[2]
+        for at in range(known + 1, min(len(shown), LONG_WORD) + 1):
+            last, inside, ended = self._state(shown, at, lambda start: begun[shown[:start]])
+            counts += ended.to_bytes(4, "little")
+            begun[shown[:at]] = (last, inside, counts)
+        if len(shown) <= LONG_WORD:
+            return counts
+        states = [begun[shown[:at]] for at in range(LONG_WORD + 1)]
+        for at in range(LONG_WORD + 1, len(shown) + 1):
+            states.append(self._state(shown, at, states.__getitem__))
+        return counts + array("i", [s[2] for s in states[LONG_WORD + 1 :]]).tobytes()
+
     def _piece(self, piece: str) -> list[int]:
-        """Tokens of each prefix of one piece, by its characters. Words share their beginnings, so
-        those are remembered."""
-        shown = piece.encode().decode("latin-1").translate(_BYTES)
-        states = [("", 0, 0)]
-        for at in range(1, len(shown) + 1):
-            if at > LONG_WORD:
-                states.append(self._state(shown, at, states))
-                continue
-            state = self.beginnings.get(shown[:at])
-            if state is None:
-                if len(self.beginnings) >= MAX_PARTS:
-                    self.beginnings.clear()
-                state = self.beginnings[shown[:at]] = self._state(shown, at, states)
-            states.append(state)
-        if len(shown) == len(piece):
-            return [s[2] for s in states[1:]]
-        return [states[at][2] for at in accumulate(len(c.encode()) for c in piece)]
+        """Tokens of each prefix of one piece, by its characters."""
+        if piece.isascii() and piece.isalnum():
+            return memoryview(self._symbols(piece)).cast("i").tolist()
+        counts = memoryview(self._symbols(piece.encode().decode("latin-1").translate(_BYTES))).cast("i")
+        return [counts[at - 1] for at in accumulate(len(c.encode()) for c in piece)]
 
     def _size(self, text: str) -> int:
         return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _normal(self, text: str) -> list[int]:
-        """Tokens of each prefix of a text in normal form."""
-        word = text.rstrip(" \n\r\t")
-        if word.isalpha() and max(word) < "\u0100":
-            out = self._piece(word)
-            return out + out[-1:] * (len(text) - len(word))
+    def _normal(self, text: str, pieces: list[tuple[int, int]]) -> list[int]:
+        """Tokens of each prefix of a text in normal form, which is cut at ``pieces``."""
         out, before = [0] * len(text), 0
-        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
-        for k, (_, (start, end)) in enumerate(pieces):
+        for k, (start, end) in enumerate(pieces):
             piece = text[start:end]
             # a cut contraction such as 'r of 're falls into two pieces
             own = [self._size(piece[: n + 1]) for n in range(len(piece))] if piece[0] == "'" and len(piece) < 4 else self._piece(piece)
             out[start:end] = [before + n for n in own]
             before += own[-1]
-            following = pieces[k + 1][1][0] if k + 1 < len(pieces) else len(text)
+            following = pieces[k + 1][0] if k + 1 < len(pieces) else len(text)
             out[end:following] = [before] * (following - end)
         return out
 
     def _word(self, word: str) -> bytes:
+        bare = word.rstrip(" \n\r\t")
+        if bare.isascii() and bare.isalpha():
+            counts = self._symbols(bare.lower())
+            return counts + counts[-4:] * (len(word) - len(bare))
         if max(word) < "\u0100" and not word.encode("latin-1").translate(None, _PLAIN):
-            return np.array(self._normal(word.lower()), "<i4").tobytes()
+            return array("i", self._normal(word.lower(), [m.span() for m in self.split.finditer(word.lower())])).tobytes()
         # characters that compose with what follows are taken together; a cut between them is rare
         # and goes through the library from the start of its piece
         heads = [k for k, c in enumerate(word) if not k or (not unicodedata.combining(c) and c not in _joining())] + [len(word)]
         parts = [self.tokenizer.normalizer.normalize_str(word[a:b]) for a, b in zip(heads, heads[1:])]
         text = "".join(parts)
-        counts, starts = self._normal(text), [0] * (len(text) + 1)
-        for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
+        pieces = [span for _, span in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        counts, starts = self._normal(text, pieces), [0] * (len(text) + 1)
+        for a, b in pieces:
             starts[a + 1 : b + 1] = [a] * (b - a)
         out, done = [], 0
         for a, b, part in zip(heads, heads[1:], parts):
@@ -141,7 +153,7 @@ class PrefixCounter:
             out += [before + self._size(text[first:done] + word[a:k]) for k in range(a + 1, b)]
             done += len(part)
             out.append(counts[done - 1] if done else 0)
-        return np.array(out, "<i4").tobytes()
+        return array("i", out).tobytes()
 
     def _plain_text(self, text: str) -> np.ndarray:
         own = [self.words[w] for w in _WORD.findall(text)]
