@@ -171,7 +171,7 @@ def _read(folder: str):
             for path in batch.column(0).to_pylist():
                 rows = []
                 with where.open_input_stream(f"{inner}/{path}", compression="gzip") as stream:
-                    for _, headers, block, reject in frame_records(io.BufferedReader(stream, 1 << 20)):
+                    for _, headers, block, *_, reject in frame_records(io.BufferedReader(stream, 1 << 20)):
                         if reject:
                             raise ValueError(f"{path}: {reject}")
                         length, digest = int(headers["x-payload-length"]), headers["warc-payload-digest"].removeprefix("sha1:")
