@@ -47,6 +47,14 @@ def monitored_edits(
     ).select("line_id", "sender", "channel", "line", "received_at")
 
 
+def job_notices(notices: DataFrame, channels: DataFrame) -> DataFrame:
+    """Notices the edit job takes: from the announcer, on a listed channel or with no channel
+    (a replayed notice, whose channel is then inferred from its text)."""
+    listed = broadcast_if_small(channels.where(F.col("tier").isin(list(ALL_TIERS))).select("channel", F.lit(True).alias("_listed")).distinct())
+    known = notices.where(F.col("sender") == ANNOUNCER).join(listed, "channel", "left")
+    return known.where(F.col("_listed") | F.col("channel").isNull()).select("line_id", "sender", "channel", "line", "received_at")
+
+
 def channel_used(channel_col: str = "channel", line_col: str = "line"):
     """The notice's channel, or for a replayed notice without one: wikidata if the line names the
     wikidata host, else the English encyclopedia."""

@@ -8,9 +8,11 @@ Running the same stream again on the same work folder resumes from its checkpoin
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkharvest.session import prepare_session, work_dir
-from linkharvest.streaming import jobs
+from linkharvest.sources.tables import read_table
+from linkharvest.streaming import jobs, link_pairs
 
 
 def stream_feed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +37,20 @@ def stream_tweet_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "stream_tweet_archive")
     jobs.run_tweet_stream(spark, data_dir, "topic_messages.parquet", out)
     return jobs.tweet_stream_output(spark, out).select("topic", "partition", "offset", "target_uri", "record_id")
+
+
+def stream_wiki_links(spark: SparkSession, data_dir: str, parts: int = 3) -> DataFrame:
+    """Notices and API responses as two streams, paired as they come; a notice waits a day.
+
+    The tables land in ``parts`` pieces in order of their times, and the job is stopped and started
+    again for each piece."""
+    prepare_session(spark)
+    out = work_dir(spark, "stream_wiki_links")
+    tables = {"notices": (read_table(spark, data_dir, "edit_notices"), "received_at"), "responses": (read_table(spark, data_dir, "api_responses"), "fetched_at")}
+    first, last = tables["notices"][0].agg(F.min(F.unix_micros("received_at")), F.max(F.unix_micros("received_at"))).first()
+    for part in range(parts):
+        for name, (table, time) in tables.items():
+            piece = F.floor((F.unix_micros(time) - (first or 0)) * parts / ((last or 0) - (first or 0) + 1))
+            table.where(F.least(F.greatest(piece, F.lit(0)), F.lit(parts - 1)) == part).write.mode("append").parquet(f"{out}/{name}")
+        link_pairs.run_link_event_stream(spark, f"{out}/notices", f"{out}/responses", read_table(spark, data_dir, "wiki_channels"), f"{out}/job")
+    return link_pairs.link_events_so_far(spark, f"{out}/job")

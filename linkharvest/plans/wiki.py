@@ -80,30 +80,33 @@ def bot_share_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_added_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """URLs in the added lines of every compare response."""
+    prepare_session(spark)
     return lookups.diff_added_links(read_table(spark, data_dir, "api_responses"))
 
 
 def page_external_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elements of every parse response's external-links list."""
+    prepare_session(spark)
     return lookups.page_external_links(read_table(spark, data_dir, "api_responses"))
 
 
-def _all_paired(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every parsed notice (no filters), once per line, with its planned lookup and response."""
-    planned = edits.edit_api_requests(_parsed(spark, data_dir).dropDuplicates(["line_id"]))
-    return lookups.pair_lookups(planned, read_table(spark, data_dir, "api_responses"))
+def _planned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned lookup of every parsed notice (no filters), once per line."""
+    return edits.edit_api_requests(_parsed(spark, data_dir).dropDuplicates(["line_id"]))
 
 
 def link_events_from_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link events of all parsed notices whose paired response yields links."""
-    return lookups.link_events_from_pairs(_all_paired(spark, data_dir)).select(
+    paired = lookups.pair_lookups(_planned(spark, data_dir), read_table(spark, data_dir, "api_responses"))
+    return lookups.link_events_from_pairs(paired).select(
         "line_id", "article", "editor", "language", "now", "links"
     )
 
 
 def _staged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairing, staged once: the latency statistics read it several times."""
-    paired = _all_paired(spark, data_dir).select("line_id", "kind", "received_at", "fetched_at")
+    planned = _planned(spark, data_dir).select("api_url", "kind", "received_at")
+    paired = lookups.pair_times(planned, read_table(spark, data_dir, "api_responses")).drop("api_url")
     return cut_lineage(paired, spark, "lookup_pairs")
 
 
@@ -116,7 +119,7 @@ def lookup_latency_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt-to-response delays per channel tier and lookup kind."""
     notices = _notices(spark, data_dir).withColumn("channel", edits.channel_used())
     planned = edits.edit_api_requests(edits.parse_edit_notices(notices).dropDuplicates(["line_id"]))
-    paired = lookups.pair_lookups(planned, read_table(spark, data_dir, "api_responses"))
+    paired = lookups.pair_times(planned.select("channel", "api_url", "kind", "received_at"), read_table(spark, data_dir, "api_responses"))
     tiers = broadcast_if_small(read_table(spark, data_dir, "wiki_channels").select("channel", "tier"))
     paired = paired.join(tiers, "channel", "left").select("tier", "kind", "received_at", "fetched_at")
     return lookups.lookup_latency_by_tier(cut_lineage(paired, spark, "lookup_pairs"))
@@ -130,8 +133,8 @@ def lookup_response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of planned API lookups answered, per language, lookup kind and UTC day."""
-    paired = _all_paired(spark, data_dir).select("line_id", "language", "kind", "received_at", "fetched_at")
-    return lookups.lookup_coverage_daily(paired)
+    planned = _planned(spark, data_dir).select("api_url", "language", "kind", "received_at")
+    return lookups.lookup_coverage_daily(lookups.pair_times(planned, read_table(spark, data_dir, "api_responses")))
 
 
 def approx_lookup_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,19 +142,11 @@ def approx_lookup_latency_quantiles(spark: SparkSession, data_dir: str) -> DataF
     return lookups.approx_lookup_latency_quantiles(_staged_pairs(spark, data_dir))
 
 
-def job_notices(notices: DataFrame, channels: DataFrame) -> DataFrame:
-    """Notices the edit job takes: from the announcer, on a listed channel or with no channel
-    (a replayed notice, whose channel is then inferred from its text)."""
-    listed = edits.monitored_edits(notices, channels)
-    replayed = notices.where((F.col("sender") == edits.ANNOUNCER) & F.col("channel").isNull())
-    return listed.unionByName(replayed.select(*listed.columns))
-
-
 def job_link_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edit job's link events: kept notices, parsed, article edits by humans, one per line,
     paired with the earliest successful response at or after receipt."""
     prepare_session(spark)
-    notices = job_notices(read_table(spark, data_dir, "edit_notices"), read_table(spark, data_dir, "wiki_channels"))
+    notices = edits.job_notices(read_table(spark, data_dir, "edit_notices"), read_table(spark, data_dir, "wiki_channels"))
     kept = edits.human_edits(edits.article_edits(edits.parse_edit_notices(notices))).dropDuplicates(["line_id"])
     paired = lookups.pair_lookups(edits.edit_api_requests(kept), read_table(spark, data_dir, "api_responses"))
     return lookups.link_events_from_pairs(paired, keep=["received_at"])
@@ -169,7 +164,7 @@ def wiki_link_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("value"),
     )
     publish_messages(event_json, f"{out}/topics", f"{out}/dead_letter")
-    raw = job_notices(read_table(spark, data_dir, "edit_notices"), read_table(spark, data_dir, "wiki_channels"))
+    raw = edits.job_notices(read_table(spark, data_dir, "edit_notices"), read_table(spark, data_dir, "wiki_channels"))
     publish_messages(raw.select(F.lit(WIKI_IRC_TOPIC).alias("topic"), F.col("line").alias("value")), f"{out}/topics", f"{out}/dead_letter")
     return events.select("line_id", "article", "editor", "delta", "comment", "language", "now", "links")
 
@@ -197,7 +192,7 @@ def wiki_notice_crawl_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     notices that cannot be parsed and the responses that hold no result."""
     prepare_session(spark)
     out = work_dir(spark, "wiki_notice_crawl")
-    notices = job_notices(read_table(spark, data_dir, "edit_notices"), read_table(spark, data_dir, "wiki_channels"))
+    notices = edits.job_notices(read_table(spark, data_dir, "edit_notices"), read_table(spark, data_dir, "wiki_channels"))
     edits.notice_parse_rejects(notices).write.parquet(f"{out}/notice_rejects")
     lookup_response_rejects(spark, data_dir).write.parquet(f"{out}/response_rejects")
     _crawl_requests(spark, data_dir).select("line_id", "pos", "u", "v").write.parquet(f"{out}/requests")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 RECORD_SCHEMA = (
     "file string, record_no long, warc_type string, record_id string, target_uri string, warc_date string, "
-    "content_type string, headers map<string,string>, payload binary, reject string"
+    "content_type string, headers map<string,string>, payload binary, start long, length long, reject string"
 )
 
 _VERSION = re.compile(rb"^WARC/\d+\.\d+\r\n$")
@@ -34,57 +34,49 @@ _HEADER = re.compile(rb"^([^:\r\n]+):[ \t]*(.*?)\r\n$")
 
 
 def frame_records(stream, headers_only: bool = False):
-    """Yield ``(record_no, headers, payload, reject)`` from a binary stream.
+    """Yield ``(record_no, headers, payload, start, length, reject)`` from a binary stream.
 
-    ``headers`` has lower-cased names. The last item may carry a reject reason instead of a
-    record. With ``headers_only`` payload bytes are skipped, not read into memory.
+    ``headers`` has lower-cased names. A record's bytes are the ``length`` ones from ``start`` on;
+    ``length`` is null where the record isn't closed. The last item may carry a reject reason
+    instead of a record. With ``headers_only`` payload bytes are skipped, not read into memory.
     """
-    record_no = 0
+    record_no = start = 0
     while True:
         line = stream.readline()
         if line == b"":
             return
         if not _VERSION.match(line):
-            yield record_no, None, None, "bad version line"
+            yield record_no, None, None, start, None, "bad version line"
             return
         headers: dict[str, str] = {}
-        ended = False
+        size = len(line)
         while True:
             line = stream.readline()
+            size += len(line)
             if line == b"":
                 return
             if line == b"\r\n":
-                ended = True
                 break
             m = _HEADER.match(line)
             if m:
                 headers[m.group(1).decode("latin-1").strip().lower()] = m.group(2).decode("utf-8", "replace")
-        if not ended:
-            return
         length = headers.get("content-length")
         if length is None or not length.strip().isdigit():
-            yield record_no, None, None, "missing content length"
+            yield record_no, None, None, start, None, "missing content length"
             return
         n = int(length)
-        if headers_only:
-            skipped = _skip(stream, n)
-            if skipped < n:
-                return
-            payload = None
-        else:
-            payload = stream.read(n)
-            if len(payload) < n:
-                return
-        term = stream.read(4)
-        if len(term) < 4 and b"\r\n\r\n".startswith(term):
-            yield record_no, headers, payload, None
+        payload = None if headers_only else stream.read(n)
+        if (_skip(stream, n) if headers_only else len(payload)) < n:
             return
+        term = stream.read(4)
         if term != b"\r\n\r\n":
-            yield record_no, headers, payload, None
-            yield record_no, None, None, "bad record terminator"
+            yield record_no, headers, payload, start, None, None
+            if not b"\r\n\r\n".startswith(term):
+                yield record_no, None, None, start, None, "bad record terminator"
             return
-        yield record_no, headers, payload, None
-        record_no += 1
+        size += n + 4
+        yield record_no, headers, payload, start, size, None
+        record_no, start = record_no + 1, start + size
 
 
 def _skip(stream, n: int) -> int:
@@ -97,32 +89,17 @@ def _skip(stream, n: int) -> int:
     return done
 
 
+_HEADERS = ["warc-type", "warc-record-id", "warc-target-uri", "warc-date", "content-type"]
+_COLUMNS = [part.split()[0] for part in RECORD_SCHEMA.split(", ")]
+
+
 def _rows(file: str, stream, headers_only: bool):
-    for record_no, headers, payload, reject in frame_records(stream, headers_only):
-        if reject:
-            yield (file, record_no, None, None, None, None, None, None, None, reject)
-            continue
-        yield (
-            file,
-            record_no,
-            headers.get("warc-type"),
-            headers.get("warc-record-id"),
-            headers.get("warc-target-uri"),
-            headers.get("warc-date"),
-            headers.get("content-type"),
-            headers,
-            payload,
-            None,
-        )
-
-
-_COLUMNS = [
-    "file", "record_no", "warc_type", "record_id", "target_uri", "warc_date", "content_type", "headers", "payload", "reject",
-]
+    for record_no, headers, payload, start, length, reject in frame_records(stream, headers_only):
+        yield (file, record_no, *[(headers or {}).get(h) for h in _HEADERS], headers, payload, start, length, reject)
 
 
 def _frame(rows) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=_COLUMNS)
+    return pd.DataFrame(rows, columns=_COLUMNS).astype({"length": "Int64"})
 
 
 def _frame_table(batches):

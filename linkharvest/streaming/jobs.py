@@ -40,7 +40,7 @@ def file_stream(spark: SparkSession, folder: str, pattern: str, schema, files_pe
     )
 
 
-def _run(query_writer, out_dir: str, trigger_once: bool, interval: str):
+def run_stream(query_writer, out_dir: str, trigger_once: bool, interval: str):
     writer = query_writer.option("checkpointLocation", f"{out_dir}/_checkpoint")
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime=interval)
     q = writer.start()
@@ -49,7 +49,7 @@ def _run(query_writer, out_dir: str, trigger_once: bool, interval: str):
     return q
 
 
-def _epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All per-epoch outputs under ``path`` (an empty frame when nothing was written yet). Any other
     fault is raised: taken for an empty store, it would make a stream start over."""
     try:
@@ -69,7 +69,7 @@ def _feed_batch(spark: SparkSession, out_dir: str, sender):
     def process(batch: DataFrame, epoch: int) -> None:
         parsed = parse_feed_snapshots(batch).where(F.col("reject").isNull())
         parsed = parsed.select("feed", "snapshot_id", "pos", "url")
-        stored = _epochs(spark, f"{out_dir}/baseline", _LINK_ROWS).where(F.col("epoch") < epoch)
+        stored = epochs(spark, f"{out_dir}/baseline", _LINK_ROWS).where(F.col("epoch") < epoch)
         latest = stored.groupBy("feed").agg(F.max("epoch").alias("epoch"))
         baseline = stored.join(latest, ["feed", "epoch"]).drop("epoch")
         base_ids = baseline.groupBy("feed").agg(F.max("snapshot_id").alias("_base"))
@@ -115,12 +115,12 @@ def run_feed_stream(
     prepare_session(spark)
     schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
     stream = file_stream(spark, source_dir, pattern, schema, files_per_trigger)
-    return _run(stream.writeStream.foreachBatch(_feed_batch(spark, out_dir, sender)), out_dir, trigger_once, interval)
+    return run_stream(stream.writeStream.foreachBatch(_feed_batch(spark, out_dir, sender)), out_dir, trigger_once, interval)
 
 
 def feed_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """All links emitted so far by :func:`run_feed_stream`."""
-    return _epochs(spark, f"{out_dir}/emitted", _LINK_ROWS + ", batch_no int").drop("epoch")
+    return epochs(spark, f"{out_dir}/emitted", _LINK_ROWS + ", batch_no int").drop("epoch")
 
 
 # --- blog firehose ------------------------------------------------------------------------
@@ -160,12 +160,12 @@ def run_firehose_stream(
     prepare_session(spark)
     schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
     stream = file_stream(spark, source_dir, pattern, schema, files_per_trigger)
-    return _run(stream.writeStream.foreachBatch(_firehose_batch(spark, out_dir, sender)), out_dir, trigger_once, interval)
+    return run_stream(stream.writeStream.foreachBatch(_firehose_batch(spark, out_dir, sender)), out_dir, trigger_once, interval)
 
 
 def firehose_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """All crawl requests emitted so far by :func:`run_firehose_stream`."""
-    return _epochs(spark, f"{out_dir}/emitted", _REQ_ROWS).drop("epoch")
+    return epochs(spark, f"{out_dir}/emitted", _REQ_ROWS).drop("epoch")
 
 
 # --- link events on the links topic -------------------------------------------------------
@@ -188,7 +188,7 @@ def _link_batch(spark: SparkSession, out_dir: str, sender, batch_size: int):
             crawl.is_useful()
         ).select("seq", "article", "now", F.col("pos").cast("int"), F.col("link").alias("u"), crawl.article_referrer().alias("v"))
         numbered = global_row_number(spark, reqs, ["seq", "pos"], "req_no")
-        counter = _epochs(spark, f"{out_dir}/next_batch", "next_batch long").where(F.col("epoch") < epoch)
+        counter = epochs(spark, f"{out_dir}/next_batch", "next_batch long").where(F.col("epoch") < epoch)
         start = counter.agg(F.max("next_batch")).first()[0] or 0
         # request numbers continue after the last batch of earlier micro-batches, so batch
         # numbers are unique across the stream
@@ -221,12 +221,12 @@ def run_link_stream(
     schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
     stream = file_stream(spark, source_dir, pattern, schema, files_per_trigger)
     writer = stream.writeStream.foreachBatch(_link_batch(spark, out_dir, sender, batch_size))
-    return _run(writer, out_dir, trigger_once, interval)
+    return run_stream(writer, out_dir, trigger_once, interval)
 
 
 def link_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """All crawl requests emitted so far by :func:`run_link_stream`."""
-    return _epochs(spark, f"{out_dir}/emitted", _LINK_REQ_ROWS + ", req_no long").select(
+    return epochs(spark, f"{out_dir}/emitted", _LINK_REQ_ROWS + ", req_no long").select(
         "article", "now", "pos", "u", "v", "batch_no"
     )
 
@@ -282,7 +282,7 @@ def run_tweet_stream(
         )
         TW.with_digest(recs).drop("_key").write.mode("overwrite").parquet(f"{out_dir}/emitted/epoch={epoch}")
 
-    return _run(kept.writeStream.foreachBatch(process), out_dir, trigger_once, interval)
+    return run_stream(kept.writeStream.foreachBatch(process), out_dir, trigger_once, interval)
 
 
 def tweet_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -326,7 +326,7 @@ def run_counter_stream(
         .count()
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(_counter_batch(out_dir))
-    return _run(writer, out_dir, trigger_once, interval)
+    return run_stream(writer, out_dir, trigger_once, interval)
 
 
 def _seconds(every: str) -> int:
@@ -338,7 +338,7 @@ def counter_stream_output(spark: SparkSession, out_dir: str, base: str = "fireho
     """Cumulative series from the stored window counts: the latest count of each window (counts
     only grow), idle windows filled, running totals per metric."""
     step = _seconds(every)
-    stored = _epochs(spark, f"{out_dir}/windows", _COUNT_ROWS)
+    stored = epochs(spark, f"{out_dir}/windows", _COUNT_ROWS)
     latest = stored.groupBy("metric", "w").agg(F.max("n").alias("n"))
     per_metric = latest.groupBy("metric").agg(F.min("w").alias("lo"), F.max("w").alias("hi"))
     everywhere = Window.partitionBy()
@@ -381,13 +381,13 @@ def run_stall_stream(
         .agg(F.max("timestamp").alias("last"))
     )
     writer = sessions.writeStream.outputMode("append").foreachBatch(_session_batch(out_dir))
-    return _run(writer, out_dir, trigger_once, interval)
+    return run_stream(writer, out_dir, trigger_once, interval)
 
 
 def stall_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """Silences between consecutive closed sessions: ``source, last_seen, resumed_at``. The
     window runs over sessions (one row per silence), not over deliveries."""
-    stored = _epochs(spark, f"{out_dir}/sessions", "source string, start timestamp, last timestamp")
+    stored = epochs(spark, f"{out_dir}/sessions", "source string, start timestamp, last timestamp")
     w = Window.partitionBy("source").orderBy("start")
     return stored.select("source", F.col("last").alias("last_seen"), F.lead("start").over(w).alias("resumed_at")).where(
         F.col("resumed_at").isNotNull()

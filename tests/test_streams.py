@@ -136,9 +136,9 @@ def read_feed_rows(spark, rows):
 
 
 def test_unreadable_store_is_not_taken_for_an_empty_one(spark, scratch):
-    assert jobs._epochs(spark, scratch + "/none", "n long").count() == 0
+    assert jobs.epochs(spark, scratch + "/none", "n long").count() == 0
     os.makedirs(scratch + "/bad/epoch=0")
     with open(scratch + "/bad/epoch=0/part-0.parquet", "wb") as f:
         f.write(b"not parquet, made up for the test")
     with pytest.raises(Exception):
-        jobs._epochs(spark, scratch + "/bad", "n long").count()
+        jobs.epochs(spark, scratch + "/bad", "n long").count()
