@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkharvest.operators import citations as C
 from linkharvest.operators import crawl
 from linkharvest.session import prepare_session, work_dir
+from linkharvest.sinks import snapshots
 from linkharvest.sinks.link_stats import write_link_stats
 from linkharvest.sources.tables import read_table
 
@@ -110,6 +111,13 @@ def crawl_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.crawl_counters(crawl.classify_links(_events(spark, data_dir)))
 
 
+def weekly_link_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cuts the log into weekly snapshots, and counts the events of each as read back."""
+    folder = work_dir(spark, "weekly_link_snapshots")
+    snapshots.write_weekly_snapshots(_events(spark, data_dir), folder)
+    return snapshots.snapshot_totals(snapshots.read_weekly_snapshots(spark, folder))
+
+
 # DuckDB statements of the same results, over the table registered as a view named link_events.
 # White space is what Python's str.split() splits on.
 _PIECES_SQL = r"""
@@ -149,11 +157,12 @@ GROUP BY link
 ORDER BY num_articles DESC, link
 """
 
-CLASSIFY_LINKS_SQL = r"""
-SELECT article, now, CAST(i - 1 AS INTEGER) AS pos, links[i] AS link,
-       coalesce(regexp_matches(links[i], '^https?://')
-                AND NOT regexp_matches(links[i], '^https?://([^:./]\.)*archive\.example/'), false) AS useful
-FROM (SELECT article, now, links, unnest(generate_series(1, len(links))) AS i FROM link_events)
+CLASSIFY_LINKS_SQL = """
+SELECT article, now, CAST(i - 1 AS INTEGER) AS pos, link,
+       coalesce((starts_with(link, 'http://') OR starts_with(link, 'https://'))
+                AND target NOT LIKE 'archive.example/%' AND target NOT LIKE '_.archive.example/%', false) AS useful
+FROM (SELECT article, now, i, links[i] AS link, substr(links[i], strpos(links[i], '://') + 3) AS target
+      FROM (SELECT article, now, links, unnest(generate_series(1, len(links))) AS i FROM link_events))
 """
 
 CRAWL_COUNTERS_SQL = f"""

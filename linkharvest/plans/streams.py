@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkharvest.operators.edits import ANNOUNCER
 from linkharvest.session import prepare_session, work_dir
 from linkharvest.sources.tables import read_table
-from linkharvest.streaming import jobs, link_pairs
+from linkharvest.streaming import jobs, link_pairs, outages
 
 
 def stream_feed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +55,17 @@ def stream_wiki_links(spark: SparkSession, data_dir: str, parts: int = 3) -> Dat
             table.where(F.least(F.greatest(piece, F.lit(0)), F.lit(parts - 1)) == part).write.mode("append").parquet(f"{out}/{name}")
         link_pairs.run_link_event_stream(spark, f"{out}/notices", f"{out}/responses", read_table(spark, data_dir, "wiki_channels"), f"{out}/job")
     return link_pairs.link_events_so_far(spark, f"{out}/job")
+
+
+def stream_outage_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences of more than two minutes in the notices, the blog firehose and the tweet topic."""
+    prepare_session(spark)
+    table = lambda name: jobs.file_stream(spark, data_dir, f"{name}.parquet", read_table(spark, data_dir, name).schema)
+    messages = (
+        table("edit_notices").where(F.col("sender") == ANNOUNCER).select(F.lit("wiki").alias("source"), F.col("received_at").alias("at"))
+        .unionByName(table("firehose_lines").select(F.lit("blogs").alias("source"), F.col("received_at").alias("at")))
+        .unionByName(table("topic_messages").select(F.lit("tweets").alias("source"), F.col("timestamp").alias("at")))
+    )
+    out = work_dir(spark, "stream_outage_monitor")
+    outages.run_outage_stream(messages, out)
+    return outages.outage_report(spark, out)

@@ -4,6 +4,8 @@ Each run writes a version of its own, with a table of the keys that it covers, a
 one marker file. A key's current output is that of the newest published version with the key. So
 readers see a run's whole output or none of it, a run that fails changes nothing, and earlier
 versions stay readable until someone removes them.
+
+Versions are folders named ``version=...``, so Spark reads several at once with a column ``version``.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ _MARK, _KEYS = "_PUBLISHED", "_keys"
 
 def new_version(folder: str) -> str:
     """The path of a version that no other run has; versions sort by the time they were begun."""
-    return f"{folder}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return f"{folder}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def publish(keys: DataFrame, version: str) -> None:
@@ -35,18 +37,13 @@ def published(folder: str) -> list[str]:
     """Paths of the published versions, oldest first."""
     system, inner = fs.FileSystem.from_uri(folder)
     found = system.get_file_info(fs.FileSelector(inner, allow_not_found=True))
-    names = sorted(info.base_name for info in found if info.base_name.startswith("version-"))
+    names = sorted(info.base_name for info in found if info.base_name.startswith("version="))
     marks = system.get_file_info([f"{inner}/{name}/{_MARK}" for name in names])
     return [f"{folder}/{name}" for name, mark in zip(names, marks) if mark.type != fs.FileType.NotFound]
 
 
-def current_keys(spark: SparkSession, folder: str) -> DataFrame | None:
-    """Each key with ``version``, the path of its current version; None before anything is published."""
-    versions = published(folder)
-    if not versions:
-        return None
-    tables = [spark.read.parquet(f"{v}/{_KEYS}").withColumn("version", F.lit(v)) for v in versions]
-    keys, union = tables[0].columns[:-1], tables[0]
-    for table in tables[1:]:
-        union = union.unionByName(table)
-    return union.groupBy(*keys).agg(F.max("version").alias("version"))
+def current_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key with the name of its current ``version``; something must have been published."""
+    tables = spark.read.parquet(*[f"{v}/{_KEYS}" for v in published(folder)])
+    version = F.regexp_extract(F.col("_metadata.file_path"), "version=([0-9a-f-]+)", 1)
+    return tables.select("*", version.alias("version")).groupBy(*tables.columns).agg(F.max("version").alias("version"))

@@ -22,8 +22,9 @@ LINK_EVENT_SCHEMA = (
 )
 
 
-def scan_link_log(spark: SparkSession, pattern: str) -> DataFrame:
-    """Link events from JSON-lines files matching ``pattern`` (for example ``logs/*/wiki-links*.gz``)."""
+def scan_link_log(spark: SparkSession, pattern: str | list[str]) -> DataFrame:
+    """Link events from JSON-lines files matching ``pattern`` (for example ``logs/*/wiki-links*.gz``)
+    or several such patterns."""
     return spark.read.schema(LINK_EVENT_SCHEMA).json(pattern)
 
 

@@ -1,4 +1,4 @@
-"""Structured Streaming forms of the feed, firehose, link-event and tweet jobs.
+"""Structured Streaming forms of the feed, firehose, link-event and tweet jobs, and of their counters.
 
 Each job reads its input table as a file stream and processes every micro-batch in
 ``foreachBatch`` with the same DataFrame operators as the batch jobs. Side effects are made safe
@@ -60,6 +60,11 @@ def epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema + ", epoch long")
 
 
+def before_epoch(spark: SparkSession, path: str, epoch: int, schema: str) -> DataFrame:
+    """What the micro-batch before ``epoch`` stored under ``path``; a replay finds the same."""
+    return spark.read.parquet(f"{path}/epoch={epoch - 1}") if epoch else spark.createDataFrame([], schema)
+
+
 # --- news feeds ---------------------------------------------------------------------------
 
 _LINK_ROWS = "feed string, snapshot_id string, pos int, url string"
@@ -69,9 +74,7 @@ def _feed_batch(spark: SparkSession, out_dir: str, sender):
     def process(batch: DataFrame, epoch: int) -> None:
         parsed = parse_feed_snapshots(batch).where(F.col("reject").isNull())
         parsed = parsed.select("feed", "snapshot_id", "pos", "url")
-        stored = epochs(spark, f"{out_dir}/baseline", _LINK_ROWS).where(F.col("epoch") < epoch)
-        latest = stored.groupBy("feed").agg(F.max("epoch").alias("epoch"))
-        baseline = stored.join(latest, ["feed", "epoch"]).drop("epoch")
+        baseline = before_epoch(spark, f"{out_dir}/baseline", epoch, _LINK_ROWS)
         base_ids = baseline.groupBy("feed").agg(F.max("snapshot_id").alias("_base"))
         dated = parsed.join(base_ids, "feed", "left")
         fresh = dated.where(F.col("_base").isNull() | (F.col("snapshot_id") > F.col("_base"))).drop("_base")
@@ -97,10 +100,10 @@ def _feed_batch(spark: SparkSession, out_dir: str, sender):
         emitted.groupBy("feed", "snapshot_id").agg(
             F.concat(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("pos", "url"))), lambda x: x["url"]), "\n"), F.lit("\n")).alias("text")
         ).write.mode("overwrite").parquet(f"{out_dir}/schedule_log/epoch={epoch}")
-        # the new baseline of each feed: its last parsed snapshot in this micro-batch, only after
-        # its links were delivered
-        last = fresh.groupBy("feed").agg(F.max("snapshot_id").alias("snapshot_id"))
-        fresh.join(last, ["feed", "snapshot_id"]).write.mode("overwrite").parquet(f"{out_dir}/baseline/epoch={epoch}")
+        # the new baseline: the last parsed snapshot of every feed, stored only after its links were
+        # delivered
+        last = rows.groupBy("feed").agg(F.max("snapshot_id").alias("snapshot_id"))
+        rows.join(last, ["feed", "snapshot_id"]).write.mode("overwrite").parquet(f"{out_dir}/baseline/epoch={epoch}")
 
     return process
 
@@ -290,43 +293,32 @@ def tweet_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/emitted").drop("epoch")
 
 
-# --- counters and stalls over event time ----------------------------------------------------
+# --- counters over event time -------------------------------------------------------------
 
 _COUNT_ROWS = "metric string, w long, n long"
 
 
-def _counter_batch(out_dir: str):
-    def process(batch: DataFrame, epoch: int) -> None:
-        batch.select(
-            "metric", (F.unix_seconds(F.col("window.start"))).alias("w"), F.col("count").alias("n")
-        ).write.mode("overwrite").parquet(f"{out_dir}/windows/epoch={epoch}")
-
-    return process
-
-
 def run_counter_stream(
     spark: SparkSession, source_dir: str, pattern: str, out_dir: str, every: str = "5 minutes",
-    lateness: str = "1 hour", trigger_once: bool = True, interval: str = "1 minute", files_per_trigger: int = 1,
+    trigger_once: bool = True, interval: str = "1 minute", files_per_trigger: int = 1,
 ):
     """Count firehose lines (and invalid ones) per epoch-aligned window of event time.
 
-    Windows are updated as lines arrive (update mode) and dropped from state once the watermark,
-    ``lateness`` behind the newest line, has passed them; each micro-batch stores the counts of
-    the windows it changed.
+    Each micro-batch stores its own lines' counts, which add up to those of the windows. So a line
+    counts once, however late it comes, and corrects windows already reported.
     """
     prepare_session(spark)
+    step = _seconds(every)
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        lines = posts.firehose_posts(batch).select((F.floor(F.unix_seconds("received_at") / step) * step).alias("w"), "valid")
+        counts = lines.groupBy("w").agg(F.count("*").alias("lines"), F.count_if(~F.col("valid")).alias("invalid"))
+        counts = counts.unpivot("w", ["lines", "invalid"], "metric", "n").where("n > 0")
+        counts.select("metric", "w", "n").write.mode("overwrite").parquet(f"{out_dir}/windows/epoch={epoch}")
+
     schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    lines = posts.firehose_posts(file_stream(spark, source_dir, pattern, schema, files_per_trigger))
-    events = lines.select(F.lit("lines").alias("metric"), "received_at").unionByName(
-        lines.where(~F.col("valid")).select(F.lit("invalid").alias("metric"), "received_at")
-    )
-    counts = (
-        events.withWatermark("received_at", lateness)
-        .groupBy(F.window("received_at", every), "metric")
-        .count()
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_counter_batch(out_dir))
-    return run_stream(writer, out_dir, trigger_once, interval)
+    stream = file_stream(spark, source_dir, pattern, schema, files_per_trigger)
+    return run_stream(stream.writeStream.foreachBatch(process), out_dir, trigger_once, interval)
 
 
 def _seconds(every: str) -> int:
@@ -335,11 +327,11 @@ def _seconds(every: str) -> int:
 
 
 def counter_stream_output(spark: SparkSession, out_dir: str, base: str = "firehose", every: str = "5 minutes") -> DataFrame:
-    """Cumulative series from the stored window counts: the latest count of each window (counts
-    only grow), idle windows filled, running totals per metric."""
+    """Cumulative series from the stored window counts: all counts of each window, idle windows
+    filled, running totals per metric."""
     step = _seconds(every)
     stored = epochs(spark, f"{out_dir}/windows", _COUNT_ROWS)
-    latest = stored.groupBy("metric", "w").agg(F.max("n").alias("n"))
+    latest = stored.groupBy("metric", "w").agg(F.sum("n").alias("n"))
     per_metric = latest.groupBy("metric").agg(F.min("w").alias("lo"), F.max("w").alias("hi"))
     everywhere = Window.partitionBy()
     bounded = per_metric.select("metric", F.min("lo").over(everywhere).alias("lo"), F.max("hi").over(everywhere).alias("hi"))
@@ -353,42 +345,3 @@ def counter_stream_output(spark: SparkSession, out_dir: str, base: str = "fireho
         "total",
         F.format_string(f"{base}.%s %d %d", F.col("metric"), F.col("total"), F.col("end_s")).alias("line"),
     )
-
-
-def _session_batch(out_dir: str):
-    def process(batch: DataFrame, epoch: int) -> None:
-        batch.select(
-            "source", F.col("session_window.start").alias("start"), F.col("last").alias("last")
-        ).write.mode("overwrite").parquet(f"{out_dir}/sessions/epoch={epoch}")
-
-    return process
-
-
-def run_stall_stream(
-    spark: SparkSession, source_dir: str, pattern: str, out_dir: str, gap: str = "120 seconds",
-    lateness: str = "10 minutes", trigger_once: bool = True, interval: str = "1 minute", files_per_trigger: int = 1,
-):
-    """Sessions of deliveries per topic partition: deliveries at most ``gap`` apart share a
-    session; a session is stored once the watermark closes it."""
-    prepare_session(spark)
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    msgs = file_stream(spark, source_dir, pattern, schema, files_per_trigger).select(
-        F.concat_ws("/", "topic", F.col("partition").cast("string")).alias("source"), "timestamp"
-    )
-    sessions = (
-        msgs.withWatermark("timestamp", lateness)
-        .groupBy(F.session_window("timestamp", gap), "source")
-        .agg(F.max("timestamp").alias("last"))
-    )
-    writer = sessions.writeStream.outputMode("append").foreachBatch(_session_batch(out_dir))
-    return run_stream(writer, out_dir, trigger_once, interval)
-
-
-def stall_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Silences between consecutive closed sessions: ``source, last_seen, resumed_at``. The
-    window runs over sessions (one row per silence), not over deliveries."""
-    stored = epochs(spark, f"{out_dir}/sessions", "source string, start timestamp, last timestamp")
-    w = Window.partitionBy("source").orderBy("start")
-    return stored.select("source", F.col("last").alias("last_seen"), F.lead("start").over(w).alias("resumed_at")).where(
-        F.col("resumed_at").isNotNull()
-    )

@@ -12,7 +12,7 @@ from linkharvest.operators import posts
 from linkharvest.plans.feeds import _links, _pairs, parsed_feeds
 from linkharvest.plans.tweets import archive_tweets
 from linkharvest.sources.tables import read_table
-from linkharvest.streaming import jobs
+from linkharvest.streaming import jobs, outages
 
 
 def land_in_chunks(df, order_col, folder, n_chunks):
@@ -95,28 +95,56 @@ def test_link_stream_batches_and_invalid_json(spark, scratch):
     assert sent == expected
 
 
-def test_counter_stream_equals_batch(spark, sf001, scratch):
+def test_counters_take_lines_of_any_age(spark, sf001, scratch):
     from linkharvest.plans.firehose import counter_series
 
     lines = read_table(spark, sf001, "firehose_lines")
-    land_in_chunks(lines, "received_at", scratch + "/src", 3)
+    land_in_chunks(lines.withColumn("_mixed", F.hash("line_no", "capture_file")), "_mixed", scratch + "/src", 3)
     out = scratch + "/out"
-    jobs.run_counter_stream(spark, scratch + "/src", "*.parquet", out, lateness="100 days")
+    jobs.run_counter_stream(spark, scratch + "/src", "*.parquet", out)
     got = sorted(tuple(r) for r in jobs.counter_stream_output(spark, out).collect())
     want = sorted(tuple(r) for r in counter_series(spark, sf001).collect())
     assert got == want
 
 
-def test_stall_stream_closed_sessions_match_batch(spark, sf001, scratch):
+def test_silences_in_any_order_of_arrival(spark, sf001, scratch):
     from linkharvest.plans.tweets import feed_stalls
 
-    msgs = read_table(spark, sf001, "topic_messages")
-    land_in_chunks(msgs, "timestamp", scratch + "/src", 3)
-    out = scratch + "/out"
-    jobs.run_stall_stream(spark, scratch + "/src", "*.parquet", out)
-    got = {tuple(r) for r in jobs.stall_stream_output(spark, out).collect()}
-    want = {tuple(r) for r in feed_stalls(spark, sf001).collect()}
-    assert got and got <= want
+    msgs = read_table(spark, sf001, "topic_messages").select(F.concat_ws("/", "topic", "partition").alias("source"), F.col("timestamp").alias("at"))
+    land_in_chunks(msgs.withColumn("_mixed", F.hash("at")), "_mixed", scratch + "/src", 3)
+    outages.run_outage_stream(jobs.file_stream(spark, scratch + "/src", "*.parquet", msgs.schema), scratch + "/out")
+    report = outages.outage_report(spark, scratch + "/out")
+    assert sorted(tuple(r)[:3] for r in report.collect()) == sorted(tuple(r) for r in feed_stalls(spark, sf001).collect())
+
+
+def test_a_late_message_corrects_the_report(spark, scratch):
+    at = lambda *seconds: spark.createDataFrame([("s", s) for s in seconds], "source string, s long").select("source", F.timestamp_seconds("s").alias("at"))
+
+    def land(*seconds):
+        at(*seconds).coalesce(1).write.mode("append").parquet(scratch + "/src")
+        outages.run_outage_stream(jobs.file_stream(spark, scratch + "/src", "*.parquet", at(0).schema), scratch + "/out")
+        seconds = [F.unix_seconds(c) for c in ("last_seen", "resumed_at")]
+        return sorted(tuple(r) for r in outages.outage_report(spark, scratch + "/out").select(*seconds, "n_before").collect())
+
+    assert land(1000, 1000, 1400, 1520, 1641) == [(1000, 1400, 2), (1520, 1641, 4)]
+    assert land(1200, 900) == [(1000, 1200, 3), (1200, 1400, 4), (1520, 1641, 6)]
+    assert land(1100, 1300, 1600) == [] and land(5000) == [(1641, 5000, 10)]
+    changes = spark.read.parquet(scratch + "/out/changes").groupBy("epoch", "change").count().collect()
+    assert {(r["epoch"], r["change"]): r["count"] for r in changes} == {
+        (0, "reported"): 2, (1, "reported"): 3, (1, "withdrawn"): 2, (2, "withdrawn"): 3, (3, "reported"): 1,
+    }
+
+
+def test_one_baseline_a_feed_however_many_came_before(spark, scratch):
+    feed = lambda *urls: "<rss><channel>" + "".join(f"<item><link>{u}</link></item>" for u in urls) + "</channel></rss>"
+    for day in range(1, 4):
+        rows = [("f", f"2024030{day}000000", feed(*[f"http://a.example/{k}" for k in range(day, 0, -1)]))] + [("g", "20240301000000", feed("http://g.example/"))] * (day == 1)
+        read_feed_rows(spark, rows).coalesce(1).write.mode("append").parquet(scratch + "/src")
+        jobs.run_feed_stream(spark, scratch + "/src", "*.parquet", scratch + "/out")
+        stored = spark.read.parquet(f"{scratch}/out/baseline/epoch={day - 1}").select("feed", "snapshot_id").distinct().collect()
+        assert {tuple(r) for r in stored} == {("f", f"2024030{day}000000"), ("g", "20240301000000")}
+    links = sorted((r["snapshot_id"], r["url"]) for r in jobs.feed_stream_output(spark, scratch + "/out").where("feed = 'f'").collect())
+    assert links == [(f"2024030{day}000000", f"http://a.example/{day}") for day in (1, 2, 3)]
 
 
 def test_late_snapshot_is_kept_aside(spark, scratch):
