@@ -17,6 +17,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkharvest.functions.text import iso_millis, split_on_space
+from linkharvest.operators.crawl import ARCHIVE_HOST
 
 EVENT_COLUMNS = ["article", "editor", "delta", "comment", "language", "now", "links"]
 
@@ -173,6 +174,26 @@ def cited_host_ranking(link_events: DataFrame) -> DataFrame:
     )
 
 
+def cited_site(link: str = "link"):
+    """``site`` and ``archived`` of a link: its host, or for a web archive's copy (``/web/{time}/{address}``)
+    that of the original. Null for other archive links and links without ``://``."""
+    host, address = link_host(link), r"(?s)^.*?://[^/?#]*/web/[^/]+/(.*://.*)$"
+    original = F.regexp_extract(link, address, 1)
+    archive = (host == ARCHIVE_HOST) | host.endswith("." + ARCHIVE_HOST)
+    site = F.when(~archive, host).when(original != "", F.lower(F.regexp_extract(original, r"(?s)^.*?://([^/?#]*)", 1)))
+    return F.struct(site.alias("site"), archive.alias("archived"))
+
+
+def archived_citation_share(link_events: DataFrame) -> DataFrame:
+    """Per site: citations of its pages, of archived copies of them, and the copies' share."""
+    cites = citations(link_events).select("article", cited_site().alias("cited")).select("article", "cited.*").where("site is not null")
+    n_archived = F.count_if("archived")
+    return cites.groupBy(F.col("site").alias("host")).agg(
+        F.count_if(~F.col("archived")).alias("n_direct"), n_archived.alias("n_archived"), F.count_distinct("article").alias("n_articles"),
+        (n_archived / F.count("*")).alias("archived_share"),
+    )
+
+
 def approx_distinct_links_daily(link_events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day, HyperLogLog++ estimates of distinct cited links and articles.
 

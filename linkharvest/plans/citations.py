@@ -111,6 +111,11 @@ def crawl_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.crawl_counters(crawl.classify_links(_events(spark, data_dir)))
 
 
+def archived_citation_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each site is cited through web-archive copies instead of directly."""
+    return C.archived_citation_share(_events(spark, data_dir))
+
+
 def weekly_link_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cuts the log into weekly snapshots, and counts the events of each as read back."""
     folder = work_dir(spark, "weekly_link_snapshots")

@@ -6,16 +6,22 @@ Each public function takes ``(spark, data_dir)`` and reads ``topic_messages`` fr
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkharvest.operators import tweets as TW
+from linkharvest.operators.crawl import batch_numbered
+from linkharvest.operators.numbering import keyed_row_number
 from linkharvest.operators.ordered import gaps_longer_than
 from linkharvest.session import cut_lineage, prepare_session, work_dir
+from linkharvest.sinks.delivery import deliver_batches
+from linkharvest.sinks.versions import new_version
 from linkharvest.sinks.warc import write_warc
 from linkharvest.sources.tables import read_table
 from linkharvest.sources.warc import read_warc_dir
 
+TWEET_LINK_BATCH = 100
 ARCHIVE_SOURCE = r"^(.+)/([0-9]+)/([0-9]+)$"
 
 
@@ -80,6 +86,18 @@ def archive_tweets(
     return TW.with_digest(records).drop("_key")
 
 
+def continue_archive(spark: SparkSession, messages: DataFrame, archive_dir: str, size_limit: int = 1_000_000_000, time_limit: float = 43_200) -> DataFrame:
+    """Adds to an archive what ``messages`` hold beyond it, as :func:`archive_tweets` would.
+
+    All that is known of earlier runs are the WARC files below ``archive_dir``. They stay as they are;
+    each run writes into a folder of its own. Without earlier files it starts at the beginning.
+    """
+    system, inner = fs.FileSystem.from_uri(archive_dir)
+    begun = system.get_file_info(inner).type != fs.FileType.NotFound
+    done = cut_lineage(recover_offsets(spark, archive_dir), spark, "archived_offsets") if begun else None
+    return archive_tweets(spark, messages, new_version(archive_dir), size_limit, time_limit, done)
+
+
 def tweet_warc_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole tweet archiving job over the topic table (files roll above 10^9 compressed bytes or
     after 43,200 seconds)."""
@@ -157,6 +175,19 @@ def feed_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps_longer_than(msgs, ["source"], "timestamp", 120)
 
 
+def tweet_link_crawl_requests(spark: SparkSession, data_dir: str, sender=None) -> DataFrame:
+    """Crawl requests for the links shared in tweets, delivered in batches of 100 per topic partition;
+    undecodable messages are written with their reason."""
+    out = work_dir(spark, "tweet_link_crawl")
+    payloads = cut_lineage(TW.tweet_payloads(TW.first_deliveries(_messages(spark, data_dir))), spark, "tweet_link_payloads")
+    TW.tweet_rejects(payloads.where("not ok")).write.parquet(f"{out}/rejects")
+    numbered = keyed_row_number(spark, TW.shared_links(payloads), ["topic", "partition"], ["offset", "pos"], "req_no")
+    numbered = cut_lineage(numbered, spark, "tweet_link_requests")
+    keyed = numbered.select(F.lit("tweet-links").alias("job"), F.concat_ws("/", "topic", "partition").alias("shard"), "req_no", "u", "v")
+    deliver_batches(spark, batch_numbered(keyed, ["job", "shard"], TWEET_LINK_BATCH), f"{out}/delivery", sender=sender)
+    return numbered.withColumn("batch_no", F.floor(F.col("req_no") / TWEET_LINK_BATCH)).drop("req_no")
+
+
 # DuckDB statements of the same results, over the table registered as a view named topic_messages.
 TOPIC_REPLAY_STATS_SQL = """
 SELECT topic, partition, count(*)::BIGINT AS n_deliveries, count(DISTINCT "offset")::BIGINT AS n_messages,

@@ -142,13 +142,18 @@ def approx_lookup_latency_quantiles(spark: SparkSession, data_dir: str) -> DataF
     return lookups.approx_lookup_latency_quantiles(_staged_pairs(spark, data_dir))
 
 
-def job_link_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edit job's link events: kept notices, parsed, article edits by humans, one per line,
-    paired with the earliest successful response at or after receipt."""
+def _job_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookups that the edit job plans: one per kept notice that is a human edit of an article."""
     prepare_session(spark)
     notices = edits.job_notices(read_table(spark, data_dir, "edit_notices"), read_table(spark, data_dir, "wiki_channels"))
     kept = edits.human_edits(edits.article_edits(edits.parse_edit_notices(notices))).dropDuplicates(["line_id"])
-    paired = lookups.pair_lookups(edits.edit_api_requests(kept), read_table(spark, data_dir, "api_responses"))
+    return edits.edit_api_requests(kept)
+
+
+def job_link_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edit job's link events: its lookups, each paired with the earliest successful response at or
+    after the notice's receipt."""
+    paired = lookups.pair_lookups(_job_lookups(spark, data_dir), read_table(spark, data_dir, "api_responses"))
     return lookups.link_events_from_pairs(paired, keep=["received_at"])
 
 
@@ -199,6 +204,23 @@ def wiki_notice_crawl_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/requests")
 
 
+def removed_link_crawl_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl requests for the links that human edits took out of articles, before the pages are lost."""
+    compared = _job_lookups(spark, data_dir).where("kind = 'compare'")
+    paired = lookups.pair_lookups(compared, read_table(spark, data_dir, "api_responses"), mine=lookups.removed_links)
+    links = paired.select("line_id", "received_at", "article", "language", F.explode("links").alias("link")).where(crawl.is_useful())
+    out = work_dir(spark, "removed_link_crawl")
+    links.select("line_id", "received_at", F.col("link").alias("u"), crawl.article_referrer().alias("v")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def lookup_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookups of the edit job that were never answered, planned once more."""
+    out = work_dir(spark, "lookup_backfill")
+    lookups.unanswered_lookups(_job_lookups(spark, data_dir), read_table(spark, data_dir, "api_responses")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def wiki_crawl_batches(spark: SparkSession, data_dir: str, sender=None) -> DataFrame:
     """The edit job's crawl requests cut into batches of 100 in arrival order and delivered.
 

@@ -93,7 +93,8 @@ _HEADERS = ["warc-type", "warc-record-id", "warc-target-uri", "warc-date", "cont
 _COLUMNS = [part.split()[0] for part in RECORD_SCHEMA.split(", ")]
 
 
-def _rows(file: str, stream, headers_only: bool):
+def record_fields(file: str, stream, headers_only: bool = False):
+    """A row of :data:`RECORD_SCHEMA` for each record or reject."""
     for record_no, headers, payload, start, length, reject in frame_records(stream, headers_only):
         yield (file, record_no, *[(headers or {}).get(h) for h in _HEADERS], headers, payload, start, length, reject)
 
@@ -106,7 +107,7 @@ def _frame_table(batches):
     for pdf in batches:
         rows = []
         for file, data in zip(pdf["file"], pdf["data"]):
-            rows.extend(_rows(file, io.BytesIO(data), False))
+            rows.extend(record_fields(file, io.BytesIO(data), False))
         if rows:
             yield _frame(rows)
 
@@ -134,7 +135,7 @@ def _stream_files(headers_only: bool):
             for path in pdf["path"]:
                 with _open(path) as stream:
                     rows = []
-                    for row in _rows(path.rsplit("/", 1)[-1], stream, headers_only):
+                    for row in record_fields(path.rsplit("/", 1)[-1], stream, headers_only):
                         rows.append(row)
                         if len(rows) >= 1024:
                             yield _frame(rows)
