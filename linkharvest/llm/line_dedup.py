@@ -31,13 +31,14 @@ PLACE = "decimal(38,0)"
 HALVES = ["head", "tail", "less_head", "less_tail"]
 _LINES = 1 << 32
 _STEP = 64
-_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]\p{M}*"
+# these scripts all lie beyond U+0E00; testing that first spares most characters the rest
+_UNSPACED = r"(?=[\x{0E00}-\x{10FFFF}])[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]\p{M}*"
 
 
 def _words(line: Column) -> Column:
     ascii_only = F.octet_length(line) == F.length(line)
     line = F.when(ascii_only, line).otherwise(F.regexp_replace(line, _UNSPACED, " $0 "))
-    return F.split(F.trim(F.regexp_replace(F.lower(line), r"[ \t\r\x0B\f]+", " ")), " ")
+    return F.split(F.trim(F.translate(F.lower(line), "\t\r\x0b\f", "    ")), " +")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
