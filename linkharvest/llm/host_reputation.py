@@ -19,7 +19,8 @@ from linkharvest.llm.session import prepare
 from linkharvest.llm.words import blocks
 from linkharvest.session import cut_lineage
 
-#: suffixes of two labels under which domains are registered; any other suffix is the last label
+#: suffixes of two labels under which domains are registered, unless others are given; any other suffix
+#: is the last label
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "com.cn", "com.mx", "gov.uk", "org.uk")
 LEVELS = ("suffix", "domain", "host")
 #: most symbols such as ``#``, ``*`` and ``|`` that a page may have for 100 words
@@ -39,26 +40,28 @@ def url_path(url: Column) -> Column:
 
 def longest_rule(host: Column, path: Column, rules: list[str]) -> Column:
     """The longest of ``rules`` (host and path, like ``example.com/en/``) that fits: its host is the
-    URL's or a parent of it, and the URL's path starts with its path. Null if none does."""
+    URL's or a parent of it, and the URL's path starts with its path. Of equally long ones the last by
+    text counts. Null if none does."""
     found = F.lit(None).cast("string")
-    for rule in sorted(set(rules), key=len):
+    for rule in sorted(set(rules), key=lambda r: (len(r), r)):
         name, slash, rest = rule.partition("/")
         fits = ((host == name) | host.endswith("." + name)) & path.startswith(slash + rest)
         found = F.when(fits, F.lit(rule)).otherwise(found)
     return found
 
 
-def _names(host: Column) -> dict[str, Column]:
+def _names(host: Column, suffixes: tuple[str, ...]) -> dict[str, Column]:
+    host = F.regexp_replace(host, ":[0-9]*$", "")
     labels = F.split(host, r"\.")
     two = F.substring_index(host, ".", -2)
-    long = two.isin(*TWO_LABEL_SUFFIXES) & (F.size(labels) > 2)
+    long = two.isin(*suffixes) & (F.size(labels) > 2)
     return {
         "suffix": F.when(long, two).otherwise(F.substring_index(host, ".", -1)),
         "domain": F.when(long, F.substring_index(host, ".", -3)).otherwise(two),
     }
 
 
-def host_bounds(pages: DataFrame, z: float = 1.645) -> DataFrame:
+def host_bounds(pages: DataFrame, z: float = 1.645, suffixes: tuple[str, ...] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """``host, pages, bad_share, bad_share_low, crawl_share`` for each host of ``pages`` (``host``, ``bad`` boolean).
 
     ``bad_share`` is the posterior mean, ``bad_share_low`` lies ``z`` standard deviations below,
@@ -68,7 +71,7 @@ def host_bounds(pages: DataFrame, z: float = 1.645) -> DataFrame:
     prepare(spark)
     # one row a host from here on; a host with most of the pages is summed before the shuffle
     hosts = pages.groupBy("host").agg(F.count("bad").alias("n"), F.count(F.when(F.col("bad"), 1)).alias("k"))
-    hosts = cut_lineage(hosts.withColumns(_names(F.col("host"))), spark, "host_outcomes")
+    hosts = cut_lineage(hosts.withColumns(_names(F.col("host"), suffixes)), spark, "host_outcomes")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("k").alias("k")).first()
     # a member's own pages do not count twice: the level above speaks for its other members
     others = (F.col("all_a") - F.col("k")) / (F.col("all_a") + F.col("all_b") - F.col("n"))
@@ -121,7 +124,9 @@ def label_pages(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", text.alias("text")).mapInArrow(_label, "page_id long, url string, bad boolean")
 
 
-def judge_urls(pages: DataFrame, allow: list[str], block: list[str], odds: float = 1.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, allow: list[str], block: list[str], odds: float = 1.5, suffixes: tuple[str, ...] = TWO_LABEL_SUFFIXES
+) -> DataFrame:
     """``page_id, host, path, rule, verdict, bad_share_low`` for each row of ``pages`` (``page_id, url, bad``).
 
     The longest fitting rule decides (a rule on both lists blocks); without one the host's
@@ -135,6 +140,6 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str], odds: float
     rule = longest_rule(F.col("host"), F.col("path"), [*allow, *block])
     low, crawl = F.col("bad_share_low"), F.col("crawl_share")
     blocked = F.when(F.col("rule").isNotNull(), F.col("rule").isin(*block)).otherwise(low * (1 - crawl) > odds * crawl * (1 - low))
-    return seen.withColumn("rule", rule).join(host_bounds(seen), "host", "left").select(
+    return seen.withColumn("rule", rule).join(host_bounds(seen, suffixes=suffixes), "host", "left").select(
         "page_id", "host", "path", "rule", F.when(blocked, "block").otherwise("allow").alias("verdict"), "bad_share_low"
     )

@@ -1,8 +1,8 @@
 """Deterministic WARC archives of a page table, written by many tasks.
 
-The same pages give the same files, byte for byte, however the input is split: the shard of a page
-follows from how many bytes lie before it in ``page_id`` order, records are sorted within a shard,
-and dates and record ids derive from the arguments and the page. Tasks write under names of their
+The same pages give the same files, byte for byte, however the input is split: pages are sorted by
+``page_id`` and shards cut at running totals of their bytes, however the ids are spread. Each file opens
+with a warcinfo record; dates and record ids derive from the arguments and the page. Tasks write under names of their
 own attempt and report them; only files that a successful task reports are renamed, and the
 manifest, written last, says which files are complete.
 """
@@ -14,7 +14,9 @@ import hashlib
 import io
 import uuid
 import zlib
+from bisect import bisect_right
 
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,9 +24,9 @@ from pyspark.sql import functions as F
 
 from linkharvest.llm.session import prepare
 from linkharvest.session import cut_lineage
+from linkharvest.sinks.warc import warcinfo_member
 from linkharvest.sources.warc import frame_records
 
-BINS = 1 << 16
 MAX_SHARDS = 20_000
 _FILES = "shard int, file_no int, path string, records long, bytes long"
 _INDEX = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -61,6 +63,10 @@ def _record(page, url, payload: bytes, digest: str, original, copy: int, date: s
     return packer.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
+def _name(shard: int, number: int) -> str:
+    return f"pages-{shard:06d}-{number:05d}.warc.gz"
+
+
 def _write(folder: str, file_bytes: int, date: str):
     def run(batches):
         where, inner = _fs(folder)
@@ -96,7 +102,9 @@ def _write(folder: str, file_bytes: int, date: str):
                         close()
                         number = state["file"][1] + 1 if state["file"][0] == shard else 0
                     path = f"open/{shard:06d}-{number:05d}.{attempt}"
-                    out, state["file"] = where.open_output_stream(f"{inner}/{path}"), [shard, number, path, 0, 0]
+                    info = warcinfo_member(_name(shard, number), date)
+                    out, state["file"] = where.open_output_stream(f"{inner}/{path}"), [shard, number, path, 0, len(info)]
+                    out.write(info)
                 out.write(record)
                 state["file"][3] += 1
                 state["file"][4] += len(record)
@@ -113,7 +121,7 @@ def _publish(folder: str):
         for batch in batches:
             names = []
             for shard, number, path in zip(*(batch.column(k).to_pylist() for k in range(3))):
-                names.append(f"pages-{shard:06d}-{number:05d}.warc.gz")
+                names.append(_name(shard, number))
                 # a task that runs again finds its files renamed already
                 if where.get_file_info(f"{inner}/{path}").type.name == "File":
                     where.move(f"{inner}/{path}", f"{inner}/{names[-1]}")
@@ -122,6 +130,20 @@ def _publish(folder: str):
     return run
 
 
+def _shard_starts(slim: DataFrame, shards: int, total: int) -> list[tuple]:
+    """The first page of each shard, as ``(has an id, id, tie)``: at most ``shards`` rows."""
+    spark = slim.sparkSession
+    order = [F.asc_nulls_first("page_id"), F.asc("tie")]
+    sums = slim.groupBy("page_id", "tie").agg((F.sum("size") + 512 * F.count("*")).alias("size"))
+    ordered = cut_lineage(sums.orderBy(*order).withColumn("task", F.spark_partition_id()), spark, "page_order")
+    earlier = lambda w: F.coalesce(F.sum("size").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # one row for each partition of the sorted table
+    tasks = ordered.groupBy("task").agg(F.sum("size").alias("size")).select("task", earlier(Window.orderBy("task")).alias("before"))
+    placed = ordered.join(F.broadcast(tasks), "task").select("page_id", "tie", (F.col("before") + earlier(Window.partitionBy("task").orderBy(*order))).alias("at"))
+    first = placed.groupBy(F.floor(F.col("at") / F.lit(total / shards)).alias("shard")).agg(F.min(F.struct("page_id", "tie")).alias("first"))
+    return sorted((r["first"]["page_id"] is not None, r["first"]["page_id"] or 0, r["first"]["tie"]) for r in first.collect())
+
+
 def write_page_archives(
     pages: DataFrame, folder: str, min_revisit_bytes: int = 0, shard_bytes: int = 48 << 20, file_bytes: int = 1 << 30, date: str = "2024-01-01T00:00:00Z"
 ) -> DataFrame:
@@ -137,22 +159,25 @@ def write_page_archives(
     spark = pages.sparkSession
     prepare(spark, scan_rows=256)  # a column vector of 4,096 pages grows to many megabytes
     html = F.coalesce("html", F.lit(""))
-    slim = pages.select("page_id", F.octet_length(html).cast("long").alias("size"), F.sha1(html.cast("binary")).alias("sha"))
+    # pages without an id are told apart by what they hold, since they may be many
+    tie = F.when(F.col("page_id").isNull(), F.xxhash64("url", "html")).otherwise(0).cast("long").alias("tie")
+    slim = pages.select("page_id", tie, F.octet_length(html).cast("long").alias("size"), F.sha1(html.cast("binary")).alias("sha"))
     slim = cut_lineage(slim, spark, "page_digests")
-    low, high, total, count = slim.agg(F.min("page_id"), F.max("page_id"), F.sum("size"), F.count("*")).first()
-    low, high, total = low or 0, high or 0, (total or 0) + 512 * count
+    total, count = slim.agg(F.sum("size"), F.count("*")).first()
+    total = (total or 0) + 512 * count
     shards = max(1, min(MAX_SHARDS, -(-total // shard_bytes)))
-    bin_of = F.coalesce(F.floor((F.col("page_id") - low) / F.lit((high - low) // BINS + 1)), F.lit(-1)).cast("int")
-    before = F.sum("size").over(Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1))
-    bins = slim.groupBy(bin_of.alias("bin")).agg((F.sum("size") + 512 * F.count("*")).alias("size"))
-    bins = bins.select("bin", F.least(F.lit(shards - 1), F.floor(F.coalesce(before, F.lit(0)) * shards / F.lit(max(total, 1)))).cast("int").alias("shard"))
-    bins = F.broadcast(cut_lineage(bins, spark, "page_shards"))  # BINS + 1 rows at most
+    starts = _shard_starts(slim, shards, max(total, 1))
+
+    @F.pandas_udf("int")
+    def shard_of(known: pd.Series, page: pd.Series, tie: pd.Series) -> pd.Series:
+        return pd.Series([max(0, bisect_right(starts, key) - 1) for key in zip(known.tolist(), page.tolist(), tie.tolist())], dtype="int32")
 
+    shard = shard_of(F.col("page_id").isNotNull(), F.coalesce("page_id", F.lit(0)), "tie").alias("shard")
     same = slim.where(F.col("size") >= min_revisit_bytes).groupBy("sha").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1 and first is not null")
-    notes = slim.where(F.col("size") >= min_revisit_bytes).join(same, "sha").select("page_id", F.lit(None).cast("string").alias("url"), "sha", "first", F.lit(None).cast("string").alias("html"))
-    rows = pages.select("page_id", "url", F.lit(None).cast("string").alias("sha"), F.lit(None).cast("long").alias("first"), "html")
-    rows = notes.distinct().unionByName(rows).withColumn("bin", bin_of).join(bins, "bin")
-    rows = rows.select("shard", "page_id", "url", "sha", "first", "html").repartitionById(shards, F.col("shard"))
+    notes = slim.where(F.col("size") >= min_revisit_bytes).join(same, "sha")
+    notes = notes.select(shard, "page_id", F.lit(None).cast("string").alias("url"), "sha", "first", F.lit(None).cast("string").alias("html"))
+    rows = pages.select("page_id", "url", "html", tie).select(shard, "page_id", "url", F.lit(None).cast("string").alias("sha"), F.lit(None).cast("long").alias("first"), "html")
+    rows = notes.distinct().unionByName(rows).repartitionById(shards, F.col("shard"))
     rows = rows.sortWithinPartitions("shard", "page_id", F.col("sha").isNull(), "url", F.xxhash64("html"))
 
     where, inner = _fs(folder)
@@ -174,6 +199,8 @@ def _read(folder: str):
                     for _, headers, block, *_, reject in frame_records(io.BufferedReader(stream, 1 << 20)):
                         if reject:
                             raise ValueError(f"{path}: {reject}")
+                        if headers["warc-type"] == "warcinfo":
+                            continue
                         length, digest = int(headers["x-payload-length"]), headers["warc-payload-digest"].removeprefix("sha1:")
                         if headers["warc-type"] == "response":
                             payload = block.partition(b"\r\n\r\n")[2]

@@ -131,6 +131,14 @@ def test_every_round_has_the_mixture():
         before = now
 
 
+@pytest.mark.parametrize("shares", [None, [1.0, 0.3, 2.0, 1.0]])
+def test_rounds_together_and_one_by_one(shares):
+    for length in (7, 100, 1024):
+        mixture = mixture_packing.Mixture([60_000, 5_000, 20_011, 3], length, shares)
+        rounds = np.arange(-(-mixture.total // length) + 3)
+        assert mixture.served_before(rounds).tolist() == [list(mixture.served(k)) for k in rounds.tolist()]
+
+
 def test_target_shares_hold_until_a_queue_runs_dry():
     totals, shares = [60_000, 5_000, 20_011], [1.0, 1.0, 2.0]
     mixture = mixture_packing.Mixture(totals, 100, shares)
@@ -138,7 +146,8 @@ def test_target_shares_hold_until_a_queue_runs_dry():
     assert all(abs(a - 25) <= 1 and abs(b - 25) <= 1 and abs(c - 50) <= 1 for a, b, c in steps[:199])
     assert all(abs(a - 33) <= 2 and b == 0 for a, b, _ in steps[202:320]) and steps[500] == (100, 0, 0)
     assert tuple(map(sum, zip(*steps))) == tuple(totals)
-    places = sorted((place, count) for queue, n in enumerate(totals) for start in range(0, n, 997) for _, place, count in mixture.places(queue, start, min(997, n - start)))
+    cuts = np.array([(queue, start, min(997, n - start)) for queue, n in enumerate(totals) for start in range(0, n, 997)])
+    places = sorted(zip(*(x.tolist() for x in mixture.places(*cuts.T)[2:])))
     end = 0
     for place, count in places:
         assert place == end
@@ -172,6 +181,33 @@ def test_page_archives(spark):
     assert sorted(map(tuple, warc_shards.read_page_archives(spark, folders[0]).collect())) == expected
 
 
+def test_shards_are_even_however_ids_are_spread(spark):
+    """Ids at both ends of the range, one far from all others, and many pages without one."""
+    ids = [-(2**63), 2**63 - 1, 10**15, *range(400), *[None] * 400]
+    pages = spark.createDataFrame([(k, f"http://a.example/{n}", f"{n} " * 200) for n, k in enumerate(ids)], "page_id long, url string, html string")
+    folders, listed = [work_dir(spark, "pages") for _ in range(2)], []
+    for rows, folder in zip((pages, pages.repartition(9)), folders):
+        listed.append(sorted(map(tuple, warc_shards.write_page_archives(rows, folder, shard_bytes=100_000).collect())))
+    assert listed[0] == listed[1] and len(listed[0]) > 8
+    sizes = [records for *_, records, _ in listed[0]]
+    assert sum(sizes) == len(ids) and max(sizes) < 2 * len(ids) / len(sizes)
+    assert {r["page_id"] for r in warc_shards.read_page_archives(spark, folders[0]).collect()} == set(ids)
+
+
+def test_equally_long_rules_are_decided_by_text(spark):
+    page = spark.createDataFrame([(1, "http://a.example.com/d/x", None)], "page_id long, url string, bad boolean")
+    for allow, block in ((["a.example.com/"], ["example.com/d/"]), (["example.com/d/"], ["a.example.com/"])):
+        assert host_reputation.judge_urls(page, allow, block).first()["rule"] == "example.com/d/"
+
+
+def test_suffixes_can_be_given(spark):
+    pages = spark.createDataFrame([(f"h{k}.site{k % 2}.co.za:8080", k % 2 == 0) for k in range(60)], "host string, bad boolean")
+    own = host_reputation.host_bounds(pages, suffixes=("co.za",)).collect()
+    one = host_reputation.host_bounds(pages).collect()
+    spread = lambda rows: max(r["bad_share"] for r in rows) - min(r["bad_share"] for r in rows)
+    assert spread(own) > spread(one)
+
+
 def test_url_rules_and_reputation(spark):
     urls = {1: "HTTP://A.Example.NET/en/x?q", 2: "http://example.net", 3: "http://b.net/", 4: None, 5: "no scheme", 6: "http://notexample.com/de/x", 7: "x://example.com/de/#y"}
     rows = [(k, u, None) for k, u in urls.items()]
