@@ -28,7 +28,11 @@ from pyspark.sql import functions as F
 
 from linkharvest.llm.encoder import encoder
 from linkharvest.llm.session import prepare
-from linkharvest.session import work_dir
+from linkharvest.operators.dimensions import broadcast_if_small
+from linkharvest.session import cut_lineage, work_dir
+
+#: with more queues than this, rounds are worked out one by one
+MANY_QUEUES = 64
 
 _QUEUED = "doc_id long, source string, task int, task_start long, doc_tokens long, ids binary"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string"
@@ -68,26 +72,54 @@ class Mixture:
                 heapq.heappop(due)
         return tuple(given)
 
-    def _round(self, queue: int, start: int) -> int:
-        """About the round in which a queue's token is served."""
-        due = (start + 0.5) / self.shares[queue]
-        time, tokens, left = self.dry[max(0, bisect_right(self.dry, due, key=lambda x: x[0]) - 1)]
-        return int((tokens + (due - time) * left) / self.round_tokens)
-
-    def places(self, queue: int, start: int, length: int):
-        """``(taken, place, count)``: runs of a queue's tokens and where they lie in the packed corpus."""
-        taken = 0
-        k = self._round(queue, start)
-        while self.served(k)[queue] > start:
-            k -= 1
-        while taken < length:
-            while self.served(k + 1)[queue] <= start + taken:
-                k += 1
-            before, after = self.served(k), self.served(k + 1)
-            count = min(length - taken, after[queue] - start - taken)
-            aside = sum(after[:queue]) - sum(before[:queue])
-            yield taken, k * self.round_tokens + aside + start + taken - before[queue], count
-            taken += count
+    def served_before(self, rounds: np.ndarray) -> np.ndarray:
+        """:attr:`served` of many rounds, one row each."""
+        if len(self.totals) > MANY_QUEUES:
+            return np.array([self.served(k) for k in rounds.tolist()], np.int64).reshape(len(rounds), -1)
+        wanted, totals, shares = np.minimum(rounds * self.round_tokens, self.total), np.array(self.totals), np.array(self.shares)
+        times, tokens, left = (np.array(x) for x in zip(*self.dry))
+        sure = np.maximum(wanted - len(totals) // 2 - 1, 0)  # rounding adds half a token a queue at most
+        at = np.maximum(np.searchsorted(tokens, sure, "right") - 1, 0)
+        early = times[at] + np.divide(sure - tokens[at], left[at], out=np.zeros(len(at)), where=left[at] > 0)
+        given = np.clip(np.ceil(shares * early[:, None] - 0.5), 0, totals).astype(np.int64)
+        given[wanted == self.total] = totals
+        more = wanted - given.sum(axis=1)
+        due = np.where(given < totals, (given + 0.5) / shares, np.inf)
+        for step in range(int(more.max(initial=0))):
+            rows = np.flatnonzero(more > step)
+            queue = due[rows].argmin(axis=1)
+            given[rows, queue] += 1
+            due[rows, queue] = np.where(given[rows, queue] < totals[queue], (given[rows, queue] + 0.5) / shares[queue], np.inf)
+        return given
+
+    def _rounds(self, queues: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """About the rounds in which the queues' tokens are served."""
+        ends, served, left = (np.array(x) for x in zip(*self.dry))
+        due = (tokens + 0.5) / np.array(self.shares)[queues]
+        at = np.maximum(np.searchsorted(ends, due, "right") - 1, 0)
+        return ((served[at] + (due - ends[at]) * left[at]) / self.round_tokens).astype(np.int64)
+
+    def places(self, queues: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """``document, taken, place, count``: the runs into which documents are cut, and where they lie
+        in the packed corpus. A document has ``sizes`` tokens of its queue from ``starts`` on."""
+        # no queue is ahead or behind by more than about one token, so the estimate is off by little
+        spare = 2 + 2 * len(self.totals) // self.round_tokens
+        first = np.maximum(self._rounds(queues, starts) - spare, 0)
+        counts = self._rounds(queues, starts + sizes - 1) + spare + 1 - first
+        doc = np.repeat(np.arange(len(starts)), counts)
+        rounds = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts) + first[doc]
+        own, row = np.unique(rounds, return_inverse=True)
+        bounds = np.unique(np.concatenate([own, own + 1]))
+        served = self.served_before(bounds)
+        before, after = served[np.searchsorted(bounds, own)], served[np.searchsorted(bounds, own + 1)]
+        aside = np.cumsum(after - before, axis=1) - (after - before)
+        queue = queues[doc]
+        begin, end = np.maximum(before[row, queue], starts[doc]), np.minimum(after[row, queue], (starts + sizes)[doc])
+        place = rounds * self.round_tokens + aside[row, queue] + begin - before[row, queue]
+        some = end > begin
+        if (end - begin)[some].sum() != sizes.sum():
+            raise AssertionError("a document's tokens lie outside the rounds searched")
+        return doc[some], (begin - starts[doc])[some], place[some], (end - begin)[some]
 
 
 def _queue(tokenizer: str, end_id: int):
@@ -117,19 +149,28 @@ def _pack(names: list[str], totals: list[int], shares: list[float], length: int,
     def run(batches):
         mixture, queues = Mixture(totals, length * round_sequences, shares), {name: k for k, name in enumerate(names)}
         for batch in batches:
-            out = [[] for _ in range(8)]
-            docs, sources, starts, sizes = (batch.column(k).to_pylist() for k in range(4))
-            for doc, source, start, size, ids in zip(docs, sources, starts, sizes, batch.column(4)):
-                raw = memoryview(ids.as_buffer())
-                for taken, place, count in mixture.places(queues[source], start, size):
-                    while count:
-                        own = min(count, length - place % length)
-                        row = (doc, taken, own, zlib.crc32(raw[4 * taken : 4 * (taken + own)]), size, place // length, place % length, source)
-                        for column, value in zip(out, row):
-                            column.append(value)
-                        taken, place, count = taken + own, place + own, count - own
-            names_ = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out[:7]] + [pa.array(out[7], pa.string())], names=names_)
+            if not batch.num_rows:
+                continue
+            queue = np.array([queues[s] for s in batch.column(1).to_pylist()])
+            starts, sizes = (batch.column(k).to_numpy() for k in (2, 3))
+            doc, taken, place, count = mixture.places(queue, starts, sizes)
+            # a round of several sequences is cut between them
+            parts = (place % length + count - 1) // length + 1
+            run_of = np.repeat(np.arange(len(doc)), parts)
+            nth = np.arange(len(run_of)) - np.repeat(np.cumsum(parts) - parts, parts)
+            begin = np.maximum((place // length)[run_of] * length + nth * length, place[run_of])
+            end = np.minimum((place // length)[run_of] * length + (nth + 1) * length, (place + count)[run_of])
+            doc, taken = doc[run_of], taken[run_of] + begin - place[run_of]
+
+            ids = batch.column(4)
+            bounds, raw = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset :], memoryview(ids.buffers()[2])
+            at = bounds[doc].astype(np.int64) + 4 * taken
+            sums = [zlib.crc32(raw[a:z]) for a, z in zip(at.tolist(), (at + 4 * (end - begin)).tolist())]
+            columns = [taken, end - begin, sums, sizes[doc], begin // length, begin % length]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(doc)), *[pa.array(c, pa.int64()) for c in columns], batch.column(1).take(pa.array(doc))],
+                names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"],
+            )
 
     return run
 
@@ -157,9 +198,10 @@ def pack_mixture(
     queued = spark.read.parquet(folder)
     parts = queued.groupBy("source", "task").agg(F.sum("doc_tokens").alias("n"))
     earlier = Window.partitionBy("source").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("source", "task", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    parts = cut_lineage(parts.select("source", "task", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), spark, "token_queue_parts")
     totals = sorted((r["source"], r["n"]) for r in parts.groupBy("source").agg(F.sum("n").alias("n")).collect())
-    placed = queued.join(parts.drop("n"), ["source", "task"]).select(
+    # unshuffled, each task's documents stand close together in all queues and share their rounds
+    placed = queued.join(broadcast_if_small(parts.drop("n")), ["source", "task"]).select(
         "doc_id", "source", (F.col("before") + F.col("task_start")).alias("start"), "doc_tokens", "ids"
     )
     whole = sum(n for _, n in totals)
