@@ -62,11 +62,16 @@ class Encoder:
         self.pieces = _Known(self._piece)
         self.parts = _Known(lambda part: self._part(part if self.folded else " " + part))
 
-    def _piece(self, piece: str) -> bytes:
-        shown = piece if piece.isascii() and piece.isalnum() else piece.encode().decode("latin-1").translate(_BYTES)
+    def _ids(self, shown: str) -> bytes:
         return array("I", [t.id for t in self.tokenizer.model.tokenize(shown)]).tobytes()
 
+    def _piece(self, piece: str) -> bytes:
+        return self._ids(piece if piece.isascii() and piece.isalnum() else piece.encode().decode("latin-1").translate(_BYTES))
+
     def _part(self, part: str) -> bytes:
+        word = part.removeprefix(" ")
+        if word.isascii() and word.isalpha():  # one piece
+            return self._ids(word if len(word) == len(part) else _BYTES[32] + word)
         return b"".join(map(self.pieces.__getitem__, self.split.findall(part)))
 
     def _plain(self, text: str) -> bool:
