@@ -122,11 +122,11 @@ class Mixture:
         return doc[some], (begin - starts[doc])[some], place[some], (end - begin)[some]
 
 
-def _queue(tokenizer: str, end_id: int):
+def _queue(tokenizer: str, end_id: int, literal: bool):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        task, sizes, tokens = TaskContext.get().partitionId(), {}, encoder(tokenizer)
+        task, sizes, tokens = TaskContext.get().partitionId(), {}, encoder(tokenizer, literal)
         for batch in batches:
             sources = batch.column(2).to_pylist()
             ids = [tokens.encode(text.as_py()) + end for text in batch.column(1)]
@@ -176,7 +176,8 @@ def _pack(names: list[str], totals: list[int], shares: list[float], length: int,
 
 
 def pack_mixture(
-    docs: DataFrame, tokenizer: str, end_id: int, length: int = 1024, round_sequences: int = 1, targets: dict[str, float] | None = None
+    docs: DataFrame, tokenizer: str, end_id: int, length: int = 1024, round_sequences: int = 1, targets: dict[str, float] | None = None,
+    literal: bool = False,
 ) -> DataFrame:
     """Where every token of ``docs`` (``doc_id``, ``text``, ``source``) lies in sequences of ``length``.
 
@@ -186,6 +187,7 @@ def pack_mixture(
     source without a target has its share of the corpus's tokens (0 to 1) for one. A null text is
     empty and has the end id alone; null and empty sources share a queue; repeated rows are packed
     each on their own. The table of sources, which every task gets, is one row for each source.
+    With ``literal``, special tokens' markers in a text are encoded like other characters.
     """
     if any(not share > 0 for share in (targets or {}).values()):
         raise ValueError("target shares must be above 0")
@@ -193,7 +195,7 @@ def pack_mixture(
     prepare(spark)
     folder = work_dir(spark, "token_queues")
     docs.select("doc_id", "text", F.coalesce("source", F.lit("")).alias("source")).mapInArrow(
-        _queue(tokenizer, end_id), _QUEUED
+        _queue(tokenizer, end_id, literal), _QUEUED
     ).write.option("compression", "zstd").parquet(folder)
     queued = spark.read.parquet(folder)
     parts = queued.groupBy("source", "task").agg(F.sum("doc_tokens").alias("n"))

@@ -22,12 +22,12 @@ from linkharvest.llm.session import prepare
 _FILE = "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>"
 
 
-def _encode(tokenizer: str, end_id: int):
+def _encode(tokenizer: str, end_id: int, literal: bool):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
         shard, start = TaskContext.get().partitionId(), 0
-        tokens = encoder(tokenizer)
+        tokens = encoder(tokenizer, literal)
         for batch in batches:
             ids = [tokens.encode(text.as_py()) + end for text in batch.column(1)]
             counts = np.array([len(x) // 4 for x in ids], np.int64)
@@ -47,11 +47,12 @@ def _encode(tokenizer: str, end_id: int):
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer: str, end_id: int, encoding: str = "dictionary",
-    row_group_bytes: int = 64 << 20, page_rows: int = 2_000,
+    row_group_bytes: int = 64 << 20, page_rows: int = 2_000, literal: bool = False,
 ) -> None:
     """Encode ``docs`` (``doc_id``, ``text``) into a new ``folder``, ending each document with ``end_id``.
 
     ``encoding`` is ``dictionary`` (two bytes an id for vocabularies under 65,536) or ``delta``.
+    With ``literal``, special tokens' markers in a text are encoded like other characters.
     A null text is empty: it has the end id alone. Null ids come first; rows that repeat an id are
     separate documents that follow each other. An existing folder is refused.
     """
@@ -59,7 +60,7 @@ def write_token_files(
     prepare(spark)
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = docs.select("doc_id", "text").repartitionByRange(shards, "doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
-    writer = ordered.mapInArrow(_encode(tokenizer, end_id), _FILE).write.mode("errorifexists")
+    writer = ordered.mapInArrow(_encode(tokenizer, end_id, literal), _FILE).write.mode("errorifexists")
     writer = writer.option("parquet.block.size", row_group_bytes).option("parquet.page.row.count.limit", page_rows).option("compression", "zstd")
     if encoding == "delta":
         writer = writer.option("parquet.writer.version", "PARQUET_2_0").option("parquet.enable.dictionary", "false")

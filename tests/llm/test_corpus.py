@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from linkharvest.llm import chat_trees, host_reputation, line_dedup, mixture_packing, ngram_join, repetition, secret_scan, templates, token_files, warc_shards
+from linkharvest.llm.encoder import Encoder
 from linkharvest.session import work_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -84,6 +85,19 @@ def test_repetition(spark):
     assert sorted(r["doc_id"] for r in repetition.drop_repetitive(docs).collect()) == [1, 5]
 
 
+@pytest.mark.parametrize("literal", [False, True])
+@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoder_equals_the_whole_tokenizer(file, literal):
+    path, pick = f"{os.environ['TOKENIZER_DIR']}/{file}", random.Random(3)
+    parts = [" ", "  ", "\n", "\r\n", "\t", "a", "B", "\u00e9", "\u00df", "\u00b5", "\u00aa", "\u00b2", "12", "'s", "'T", "'ll", " the", "_", "#", "\u00d7"]
+    rare = ["<|endoftext|>", "<|", "\u0130", "\u4e2d", "\u00a0", "\u00ad", "\x0b", "e\u0301"]
+    tokenizer, own = Tokenizer.from_file(path), Encoder(path, literal)
+    tokenizer.encode_special_tokens = literal
+    for k in range(4000):
+        text = "".join(pick.choices(parts + rare * (k % 4 == 0), k=pick.randint(0, 30)))
+        assert own.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
 def test_token_files_and_packing(spark):
     docs, folder = corpus(spark).where("doc_id is not null").dropDuplicates(["doc_id"]), os.environ["TOKENIZER_DIR"]
     docs = docs.unionByName(spark.createDataFrame([(70, "<|endoftext|> two  spaces\u00a0漢字 İ it's", "x", "s0", 0)], DOCS))
@@ -91,7 +105,6 @@ def test_token_files_and_packing(spark):
 
     def ids(file, end):
         tokenizer = Tokenizer.from_file(f"{folder}/{file}")
-        tokenizer.encode_special_tokens = True
         return {r["doc_id"]: np.array([*tokenizer.encode(r["text"] or "", add_special_tokens=False).ids, end], "<u4") for r in rows}
 
     for encoding in ("dictionary", "delta"):
