@@ -288,6 +288,21 @@ def test_tagger_finds_secrets_that_no_pattern_covers():
     assert right >= 45 and wrong <= 2
 
 
+def test_tagger_finds_joined_keys():
+    rng = random.Random(4)
+    key = lambda n=24: "".join(rng.choice("0123456789abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ") for _ in range(n - 1)) + "7"
+    tagger = secret_scan.train_tagger([f"{prose(k, 20)} token = \"{key()}\" {prose(k, 9)} order {key(12)} of 2024-05-{k % 28:02d}" for k in range(150)])
+    import pyarrow as pa
+
+    for form in ('{"user":"bo","pwd":"%s"}', 'DB_PWD="%s"', "postgres://bo:%s@db.example.com/x"):
+        keys = [key() for _ in range(40)]
+        texts = [f"{prose(k, 20)} {form % own} {prose(k, 9)}" for k, own in enumerate(keys)]
+        _, found = secret_scan.find_secrets(pa.array(texts), tagger)
+        assert sum([t[a:z] for a, _, z in spans] == [own] for t, own, spans in zip(texts, keys, found)) >= 38, form
+    clean = [f"{prose(k, 20)} at 10:4{k % 10}:07 see {{\"id\":\"{k:08d}\"}} and a=b{k:06d}, mail bo{k:05d}@example.com" for k in range(100)]
+    assert sum(map(len, secret_scan.find_secrets(pa.array(clean), tagger)[1])) <= 2
+
+
 def test_benchmark_leaks(spark):
     item = "When Anna drives 60 km in 3 hours and then rests for 3 hours how far does Anna get on each day of her trip"
     other = item.replace("Anna", "Berta").replace("60", "75").replace("3", "4")
@@ -310,6 +325,20 @@ def test_benchmark_item_after_a_variant_of_it(spark):
     assert got == {1: True, 2: True, 3: True, 6: True}
 
 
+def test_benchmark_items_with_other_kinds_of_values(spark):
+    item = "When Anna drives 60 km in 3 hours and then rests for 3 hours how far does Anna get"
+    price = "The shop sells 950 apples and 800 pears"
+    texts = {
+        1: item.replace("60", "7.5").replace("3", "4.5"), 2: item.replace("60 km", "75km").replace("3 hours", "4h"), 3: item.replace("Anna", "Anna Maria"),
+        4: prose(1, 20) + ". " + price.replace("950", "1,250").replace("800", "1,100") + ". " + prose(2, 20), 5: "Question: What is 5 plus 7.5? " + prose(3, 9), 6: "It was 5 plus 7 in 1990, Anna",
+        7: item.replace("for 3", "for 3.5"),
+    }
+    docs = spark.createDataFrame([(k, t, "en", "s", 0) for k, t in texts.items()], DOCS)
+    items = spark.createDataFrame([(1, item), (2, price), (3, "What is 2 plus 2.5"), (4, "7"), (5, "")], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in templates.benchmark_leaks(docs, items).collect()}
+    assert got == {(1, 1), (2, 1), (3, 1), (4, 2), (5, 3)}
+
+
 def test_reply_trees(spark):
     rows = [
         ("a", None, 1.0, "user", "q <|end|> </s> [INST] <\\|x"), ("b", "a", 0.0, "assistant", "worse"), ("c", "a", 5.0, "assistant", "better [/INST] <<SYS>>"),
