@@ -1,9 +1,10 @@
 """Finds secrets in texts: by fixed patterns, and by a linear-chain conditional random field (CRF).
 
 The field tags words as the beginning of a secret, its inside, or outside of one. It looks at a
-word's shape, at what stands before and after it, and at how many such words the document has. Only
-words that could be a secret at all (eight or more characters of keys and hashes, a digit among
-them) are in question; any other word is outside, and the runs between are decoded by Viterbi.
+word's shape, at what stands before and after it, and at how many such words the document has. Words
+end at white space, quotes, brackets and the marks that join a key to its value, as in JSON, settings
+files and URLs. Only words that could be a secret at all (six or more characters of keys and hashes,
+as in the patterns, a digit among them) are in question; any other word is outside, and the runs between are decoded by Viterbi.
 
 It is trained at the start of a scan on what the patterns find in a bounded sample, with the words
 that they leave as counterexamples, and then finds secrets of that kind that no pattern covers.
@@ -20,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkharvest.llm.session import prepare
-from linkharvest.llm.words import Block, blocks
+from linkharvest.llm.words import SPACE, Block, blocks
 
 #: kinds in the order in which spans with one start are listed
 KINDS = ("assign", "access", "hex", "crf")
 SAMPLE_DOCS, SAMPLE_CHARS = 600, 20_000
-MIN_LENGTH = 8
+MIN_LENGTH = 6
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -56,6 +57,7 @@ _LOWER, _HEXES = _table("abcdefghijklmnopqrstuvwxyz"), _table("0123456789abcdefA
 _SECRET = _DIGIT | _UPPER | _LOWER | _table("+/_=-.")
 _EDGE = ~(_DIGIT | _UPPER | _LOWER)
 _EDGE[128:] = False
+_BETWEEN = SPACE | _table("\"'`:=@,;&?()[]{}<>")
 
 SIZES = {"shape": 72, "before": 4, "after": 2, "document": 3}
 
@@ -95,9 +97,12 @@ def _runs(block: Block, texts: list[str | None]) -> Runs:
     first = letters[start] - letters[block.offsets[text]]
     last = letters[end] - letters[block.offsets[text]]
     before = np.zeros(len(at), np.int64)
-    for k, (row, a) in enumerate(zip(text.tolist(), first.tolist())):
-        context = texts[block.first + row][max(0, a - 24) : a]
-        before[k] = 2 * bool(_KEY.search(context)) + context.rstrip(" \"'").endswith((":", "="))
+    for k, (row, a, z) in enumerate(zip(text.tolist(), first.tolist(), last.tolist())):
+        whole = texts[block.first + row]
+        context = whole[max(0, a - 24) : a]
+        joined = context.rstrip(" \"'").endswith((":", "="))
+        login = joined and whole[z : z + 1] == "@"  # user:password@host
+        before[k] = 2 * (login or bool(_KEY.search(context))) + joined
     follows = np.zeros(len(at), bool)
     follows[1:] = (np.diff(at) == 1) & (text[1:] == text[:-1])
     after = np.concatenate([follows[1:], [False]]).astype(np.int64) if len(at) else before
@@ -172,7 +177,7 @@ class SecretTagger:
 def train_tagger(texts: list[str]) -> SecretTagger:
     """A tagger that has learnt from what the patterns find in ``texts``."""
     examples = []
-    for block in blocks(pa.array(texts, pa.string())):
+    for block in blocks(pa.array(texts, pa.string()), between=_BETWEEN):
         runs = _runs(block, texts)
         spans = {row: base_spans(texts[row]) for row in set(runs.text.tolist())}
         tags = np.zeros(len(runs.text), np.int64)
@@ -184,6 +189,10 @@ def train_tagger(texts: list[str]) -> SecretTagger:
     tagger.moves[_OUT, _OUT] = 1.0  # without examples, nothing is a secret
     if examples:
         tagger.fit(examples)
+        # what stands before a word speaks for a secret only if the examples have shown it
+        before = tagger.tables[1]
+        seen = np.bincount(np.concatenate([f[:, 1] for f, _ in examples]), minlength=len(before)) > 0
+        before[~seen, _OUT] += np.ptp(before[seen], axis=1).max()
     return tagger
 
 
@@ -192,7 +201,7 @@ def find_secrets(texts: pa.Array, tagger: SecretTagger):
     strings = texts.to_pylist()
     base = [base_spans(t) if t else [] for t in strings]
     more: list[list] = [[] for _ in strings]
-    for block in blocks(texts):
+    for block in blocks(texts, between=_BETWEEN):
         runs = _runs(block, strings)
         scores = tagger.scores(runs.features)
         for a, z in zip(runs.bounds.tolist(), runs.bounds[1:].tolist()):

@@ -51,8 +51,9 @@ class Block:
         return len(self.offsets) - 1
 
 
-def blocks(column: pa.Array, lower: bool = False) -> Iterator[Block]:
-    """The column's texts in blocks; null counts as empty. ``lower`` turns A-Z into a-z."""
+def blocks(column: pa.Array, lower: bool = False, between: np.ndarray = SPACE) -> Iterator[Block]:
+    """The column's texts in blocks; null counts as empty. ``lower`` turns A-Z into a-z; ``between``
+    says which ASCII characters part words."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.fill_null("").cast(pa.large_string())
@@ -65,12 +66,12 @@ def blocks(column: pa.Array, lower: bool = False) -> Iterator[Block]:
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + BLOCK_BYTES, "right")) - 1)
         part = data[bounds[first] : bounds[last]]
-        yield _block(first, LOWER[part] if lower else part, bounds[first : last + 1] - bounds[first])
+        yield _block(first, LOWER[part] if lower else part, bounds[first : last + 1] - bounds[first], between)
         first = last
 
 
-def _block(first: int, data: np.ndarray, offsets: np.ndarray) -> Block:
-    inside = ~SPACE[data]
+def _block(first: int, data: np.ndarray, offsets: np.ndarray, between: np.ndarray) -> Block:
+    inside = ~between[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
