@@ -3,24 +3,45 @@
 Each public function takes ``(spark, data_dir)``, streams its table from ``data_dir`` with an
 ``availableNow`` trigger into a fresh work folder, and returns everything the stream emitted.
 Running the same stream again on the same work folder resumes from its checkpoint.
+
+A table may be one file or many, whose rows are in no order. Streams that need an order therefore read
+pieces of the table that land one after another, each as one micro-batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkharvest.operators.edits import ANNOUNCER
-from linkharvest.session import prepare_session, work_dir
+from linkharvest.session import cut_lineage, prepare_session, work_dir
 from linkharvest.sources.tables import read_table
 from linkharvest.streaming import jobs, link_pairs, outages
 
+#: more files than a piece has, so that one micro-batch takes them all
+ALL_FILES = 1_000_000
+
+
+def landed_pieces(spark: SparkSession, table: DataFrame, order: list[str], folder: str, piece_rows: int = 300_000) -> Iterator[int]:
+    """Lands ``table`` in ``folder`` in ``order``, in pieces of about ``piece_rows`` rows; yields each
+    piece's number once it is there. Rows equal in ``order`` stay together."""
+    ordered = cut_lineage(table.orderBy(*order).withColumn("_part", F.spark_partition_id()), spark, "stream_source")
+    rows, last = ordered.agg(F.count("*"), F.coalesce(F.max("_part"), F.lit(0))).first()
+    pieces = min(last, rows // piece_rows) + 1
+    for piece in range(pieces):
+        in_piece = F.floor(F.col("_part") * pieces / (last + 1)) == piece
+        ordered.where(in_piece).drop("_part").write.mode("append").parquet(folder)
+        yield piece
+
 
 def stream_feed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots as a stream, each diffed against its feed's stored baseline."""
     prepare_session(spark)
     out = work_dir(spark, "stream_feed_requests")
-    jobs.run_feed_stream(spark, data_dir, "feed_snapshots.parquet", out)
+    for _ in landed_pieces(spark, read_table(spark, data_dir, "feed_snapshots"), ["snapshot_id"], f"{out}/source"):
+        jobs.run_feed_stream(spark, f"{out}/source", "*.parquet", out, files_per_trigger=ALL_FILES)
     return jobs.feed_stream_output(spark, out).select("feed", "snapshot_id", "pos", "url")
 
 

@@ -73,7 +73,8 @@ _LINK_ROWS = "feed string, snapshot_id string, pos int, url string"
 def _feed_batch(spark: SparkSession, out_dir: str, sender):
     def process(batch: DataFrame, epoch: int) -> None:
         parsed = parse_feed_snapshots(batch).where(F.col("reject").isNull())
-        parsed = parsed.select("feed", "snapshot_id", "pos", "url")
+        parsed.select("feed", "snapshot_id", "pos", "url").write.mode("overwrite").parquet(f"{out_dir}/parsed/epoch={epoch}")
+        parsed = spark.read.parquet(f"{out_dir}/parsed/epoch={epoch}")
         baseline = before_epoch(spark, f"{out_dir}/baseline", epoch, _LINK_ROWS)
         base_ids = baseline.groupBy("feed").agg(F.max("snapshot_id").alias("_base"))
         dated = parsed.join(base_ids, "feed", "left")
