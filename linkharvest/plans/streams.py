@@ -49,7 +49,8 @@ def stream_post_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firehose lines as a stream: archived, parsed and new posts submitted per micro-batch."""
     prepare_session(spark)
     out = work_dir(spark, "stream_post_fanout")
-    jobs.run_firehose_stream(spark, data_dir, "firehose_lines.parquet", out)
+    for _ in landed_pieces(spark, read_table(spark, data_dir, "firehose_lines"), ["capture_file", "line_no"], f"{out}/source"):
+        jobs.run_firehose_stream(spark, f"{out}/source", "*.parquet", out, files_per_trigger=ALL_FILES)
     return jobs.firehose_stream_output(spark, out)
 
 
@@ -81,7 +82,8 @@ def stream_wiki_links(spark: SparkSession, data_dir: str, parts: int = 3) -> Dat
 def stream_outage_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences of more than two minutes in the notices, the blog firehose and the tweet topic."""
     prepare_session(spark)
-    table = lambda name: jobs.file_stream(spark, data_dir, f"{name}.parquet", read_table(spark, data_dir, name).schema)
+    # as a pattern, the path may be that of a file or of a folder
+    table = lambda name: jobs.file_stream(spark, f"{data_dir}/{{{name}.parquet}}", "*", read_table(spark, data_dir, name).schema, ALL_FILES)
     messages = (
         table("edit_notices").where(F.col("sender") == ANNOUNCER).select(F.lit("wiki").alias("source"), F.col("received_at").alias("at"))
         .unionByName(table("firehose_lines").select(F.lit("blogs").alias("source"), F.col("received_at").alias("at")))

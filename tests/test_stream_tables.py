@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from linkharvest.plans import feeds, streams
+from linkharvest.plans import feeds, firehose, streams
 from linkharvest.sources.tables import read_table
 
 
@@ -38,3 +38,15 @@ def test_feed_stream(spark, sf001, scratch):
     folder = scatter(spark, sf001, scratch, "feed_snapshots")
     key = ["feed", "snapshot_id", "pos", "url"]
     assert rows(streams.stream_feed_requests(spark, folder), *key) == rows(feeds.feed_crawl_schedule(spark, sf001), *key)
+
+
+def test_post_stream(spark, sf001, scratch):
+    folder = scatter(spark, sf001, scratch, "firehose_lines")
+    key = ["capture_file", "line_no", "u"]
+    assert rows(streams.stream_post_fanout(spark, folder), *key) == rows(firehose.firehose_fanout(spark, sf001), *key)
+
+
+def test_outage_monitor(spark, sf001, scratch):
+    folder = scatter(spark, sf001, scratch, "edit_notices", "firehose_lines", "topic_messages")
+    found = rows(streams.stream_outage_monitor(spark, folder), "source", "last_seen", "resumed_at", "n_before")
+    assert found and found == rows(streams.stream_outage_monitor(spark, sf001), "source", "last_seen", "resumed_at", "n_before")
