@@ -58,7 +58,8 @@ def stream_tweet_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic deliveries as a stream, archived to WARC files with replays skipped."""
     prepare_session(spark)
     out = work_dir(spark, "stream_tweet_archive")
-    jobs.run_tweet_stream(spark, data_dir, "topic_messages.parquet", out)
+    for _ in landed_pieces(spark, read_table(spark, data_dir, "topic_messages"), ["timestamp", "offset"], f"{out}/source"):
+        jobs.run_tweet_stream(spark, f"{out}/source", "*.parquet", out, files_per_trigger=ALL_FILES)
     return jobs.tweet_stream_output(spark, out).select("topic", "partition", "offset", "target_uri", "record_id")
 
 

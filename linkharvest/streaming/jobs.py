@@ -14,11 +14,9 @@ the query keeps running at ``interval``.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from linkharvest.operators import crawl, feeds as FD, posts, tweets as TW
 from linkharvest.operators.numbering import global_row_number
@@ -237,27 +235,16 @@ def link_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- tweet archive ------------------------------------------------------------------------
 
-_HW_STATE = "high_water long"
-
-
-def _skip_replays(key, pdfs, state):
-    """Per topic partition: keep records above the stored high-water mark, in arrival order."""
-    high = state.get[0] if state.exists else None
-    kept = []
-    for pdf in pdfs:
-        kept.append(pdf)
-    if not kept:
-        return
-    frame = pd.concat(kept).sort_values(["timestamp", "offset"], kind="stable")
-    keep = []
-    for off in frame["offset"]:
-        if high is None or off > high:
-            keep.append(True)
-            high = off
-        else:
-            keep.append(False)
-    state.update((int(high),))
-    yield frame[keep]
+_MARKS = "topic string, partition int, high_water long"
+
+
+def _above_marks(records: DataFrame, marks: DataFrame) -> DataFrame:
+    """Records that are no replays: neither of earlier micro-batches (``marks``) nor of earlier records."""
+    # one row per topic partition, a number fixed by the topic's configuration
+    known = F.broadcast(marks.select(F.col("topic").alias("_topic"), F.col("partition").alias("_partition"), "high_water"))
+    marked = records.join(known, F.col("topic").eqNullSafe(F.col("_topic")) & F.col("partition").eqNullSafe(F.col("_partition")), "left")
+    new = marked.where(F.col("high_water").isNull() | (F.col("offset") > F.col("high_water")))
+    return TW.drop_replayed(new.select(*records.columns))
 
 
 def run_tweet_stream(
@@ -265,28 +252,30 @@ def run_tweet_stream(
     size_limit: int = 1_000_000_000, time_limit: float = 43_200,
     trigger_once: bool = True, interval: str = "1 minute", files_per_trigger: int = 1,
 ):
-    """Archive tweets to WARC files per micro-batch, skipping replays with a per-partition
-    high-water mark kept in the state store."""
+    """Archive tweets to WARC files per micro-batch, skipping replays. Each micro-batch stores the
+    high-water mark of every topic partition, which the next one starts from."""
     prepare_session(spark)
     schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
     stream = file_stream(spark, source_dir, pattern, schema, files_per_trigger)
-    records = TW.tweet_warc_records(TW.tweet_payloads(stream))
-    rec_schema = records.schema
-    kept = records.groupBy("topic", "partition").applyInPandasWithState(
-        _skip_replays, rec_schema, _HW_STATE, "append", GroupStateTimeout.NoTimeout
-    )
 
     def process(batch: DataFrame, epoch: int) -> None:
-        staged = batch.withColumn("_key", F.concat_ws("/", "topic", F.col("partition").cast("string")))
-        staged.write.mode("overwrite").parquet(f"{out_dir}/records/epoch={epoch}")
+        TW.tweet_payloads(batch).write.mode("overwrite").parquet(f"{out_dir}/payloads/epoch={epoch}")
+        arrived = TW.tweet_warc_records(spark.read.parquet(f"{out_dir}/payloads/epoch={epoch}"))
+        arrived = arrived.withColumn("_key", F.concat_ws("/", "topic", F.col("partition").cast("string")))
+        marks = before_epoch(spark, f"{out_dir}/high_water", epoch, _MARKS)
+        _above_marks(arrived, marks).write.mode("overwrite").parquet(f"{out_dir}/records/epoch={epoch}")
         recs = spark.read.parquet(f"{out_dir}/records/epoch={epoch}")
         write_warc(
             spark, recs, f"{out_dir}/warc/epoch={epoch}", "_key", ["timestamp", "offset"], "offset", "timestamp",
             size_limit, time_limit, batch_id=f"{epoch:06d}", replace=True,
         )
         TW.with_digest(recs).drop("_key").write.mode("overwrite").parquet(f"{out_dir}/emitted/epoch={epoch}")
+        reached = marks.unionByName(recs.select("topic", "partition", F.col("offset").alias("high_water")))
+        reached.groupBy("topic", "partition").agg(F.max("high_water").alias("high_water")).write.mode("overwrite").parquet(
+            f"{out_dir}/high_water/epoch={epoch}"
+        )
 
-    return run_stream(kept.writeStream.foreachBatch(process), out_dir, trigger_once, interval)
+    return run_stream(stream.writeStream.foreachBatch(process), out_dir, trigger_once, interval)
 
 
 def tweet_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from linkharvest.plans import feeds, firehose, streams
+from linkharvest.plans import feeds, firehose, streams, tweets
 from linkharvest.sources.tables import read_table
 
 
@@ -50,3 +50,9 @@ def test_outage_monitor(spark, sf001, scratch):
     folder = scatter(spark, sf001, scratch, "edit_notices", "firehose_lines", "topic_messages")
     found = rows(streams.stream_outage_monitor(spark, folder), "source", "last_seen", "resumed_at", "n_before")
     assert found and found == rows(streams.stream_outage_monitor(spark, sf001), "source", "last_seen", "resumed_at", "n_before")
+
+
+def test_tweet_stream(spark, sf001, scratch):
+    folder = scatter(spark, sf001, scratch, "topic_messages")
+    key = ["topic", "partition", "offset", "target_uri", "record_id"]
+    assert rows(streams.stream_tweet_archive(spark, folder), *key) == rows(tweets.tweet_warc_archive(spark, sf001), *key)
