@@ -1,115 +1,103 @@
 """Pairs two streams, edit notices and the lookups made for them, and emits a link event for each
 edit whose lookup found links.
 
-Both streams are keyed by the lookup's URL. For each URL Spark's state store keeps the notices that
-still wait for an answer, and the answers that a notice may still come for; so either stream may run
-ahead of the other, by any time. A notice gets the earliest successful answer at or after its
-receipt, as in :func:`linkharvest.operators.lookups.pair_lookups`. It is forgotten when it has waited
-for ``wait``.
-
-Each stream must come in order of its time, up to ``lateness`` for notices; answers to one URL must
-be in order.
+Each micro-batch stores the notices that still wait for an answer, and the answers that a notice may
+still come for; so either stream may run ahead of the other, by any time. The next one joins what
+arrives with them. A notice gets the earliest successful answer at or after its receipt, as in
+:func:`linkharvest.operators.lookups.pair_lookups`. It is forgotten when it has waited for
+``wait_hours``.
+
+Each stream must come in order of its time, up to ``lateness_hours`` for notices; answers to one URL
+must be in order.
 """
 
 from __future__ import annotations
 
-import json
-from bisect import bisect_left
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from linkharvest.operators import edits, lookups
 from linkharvest.operators.topics import link_event_json
-from linkharvest.session import prepare_session
-from linkharvest.streaming.jobs import epochs, run_stream
+from linkharvest.session import cut_lineage, prepare_session
+from linkharvest.streaming.jobs import before_epoch, epochs, run_stream
 
 _DETAILS = ["article", "editor", "delta", "comment", "language"]
 _EVENT = "line_id string, article string, editor string, delta string, comment string, language string, now long, links array<string>"
-#: JSON of ``waiting`` (notice id -> time and details), ``seen`` (notice id -> time) and ``answers``
-#: (time -> links); times are microseconds
-_STATE = "held string"
-
-
-def _pairing(wait_us: int):
-    def pair(key, frames, state):
-        held = json.loads(state.get[0]) if state.exists else {"waiting": {}, "seen": {}, "answers": {}}
-        waiting, seen, answers = held["waiting"], held["seen"], held["answers"]
-        for frame in frames if not state.hasTimedOut else ():
-            for row in frame.itertuples(index=False):
-                if row.line_id is None:
-                    answers.setdefault(str(row.us), None if row.links is None else list(row.links))
-                elif row.line_id not in seen:
-                    seen[row.line_id] = row.us
-                    waiting[row.line_id] = [row.us, *(getattr(row, c) for c in _DETAILS)]
-        events, times = [], sorted(map(int, answers))
-        for line_id, (received, *details) in list(waiting.items()):
-            at = bisect_left(times, received)
-            if at < len(times):  # later answers are no earlier
-                del waiting[line_id]
-                links = answers[str(times[at])]
-                if links and times[at] - received <= wait_us:
-                    events.append((line_id, *details, received // 1000, links))
-        if events:
-            yield pd.DataFrame(events, columns=["line_id", *_DETAILS, "now", "links"])
-
-        # neither stream brings rows from before the watermark any more
-        passed = state.getCurrentWatermarkMs() * 1000
-        held = {
-            "waiting": {k: v for k, v in waiting.items() if v[0] + wait_us >= passed},
-            "seen": {k: us for k, us in seen.items() if us >= passed},
-            "answers": {us: links for us, links in answers.items() if int(us) >= passed},
-        }
-        needed = [v[0] + wait_us for v in held["waiting"].values()] + [*held["seen"].values()] + [*map(int, held["answers"])]
-        if needed:
-            state.update((json.dumps(held),))
-            state.setTimeoutTimestamp(max(needed) // 1000 + 1)
-        elif state.exists:
-            state.remove()
-
-    return pair
-
-
-def link_event_stream(requests: DataFrame, responses: DataFrame, wait_hours: int = 24, lateness: str = "6 hours") -> DataFrame:
-    """Link events of a stream of planned lookups (as :func:`edits.edit_api_requests` gives them) and
-    a stream of API responses. Repeated notices and responses have no effect."""
-    none = lambda kind: F.lit(None).cast(kind)
-    notices = requests.withWatermark("received_at", lateness).select(
-        "api_url", F.col("received_at").alias("at"), F.unix_micros("received_at").alias("us"), "line_id", *_DETAILS, none("array<string>").alias("links")
-    )
-    answers = lookups.response_links(responses.withWatermark("fetched_at", lateness)).select(
-        "api_url", F.col("fetched_at").alias("at"), F.unix_micros("fetched_at").alias("us"), none("string").alias("line_id"), *[none("string").alias(c) for c in _DETAILS], "links"
-    )
-    return notices.unionByName(answers).groupBy("api_url").applyInPandasWithState(
-        _pairing(wait_hours * 3_600_000_000), _EVENT, _STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+_WAITING = "api_url string, received_at timestamp, line_id string, article string, editor string, delta string, comment string, language string"
+_ANSWERS = "api_url string, fetched_at timestamp, body string, error string"
+_SEEN = "line_id string, received_at timestamp"
+#: the latest time of each stream, in microseconds
+_REACHED = "notices long, answers long"
+
+_HOUR_US = 3_600_000_000
+
+
+def arrivals(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Planned lookups (as :func:`edits.edit_api_requests` gives them) and successful API responses as
+    one stream; ``line_id`` is null for responses."""
+    notices = requests.where("line_id is not null").select("api_url", "received_at", "line_id", *_DETAILS)
+    answers = responses.where("error is null").select("api_url", "fetched_at", "body", "error")
+    return notices.unionByName(answers, allowMissingColumns=True)
+
+
+def _pair_batch(spark: SparkSession, out_dir: str, wait_hours: int, lateness_hours: int):
+    def horizon(reached: tuple) -> int | None:
+        """Neither stream brings notices from before this time any more."""
+        return None if None in reached else min(reached) - lateness_hours * _HOUR_US
+
+    def since(time: str, start: int | None):
+        return F.lit(True) if start is None else F.unix_micros(time) >= start
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        def store(rows: DataFrame, name: str) -> DataFrame:
+            rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/epoch={epoch}")
+            return spark.read.parquet(f"{out_dir}/{name}/epoch={epoch}")
+
+        before = lambda name, schema: before_epoch(spark, f"{out_dir}/{name}", epoch, schema)
+        arrived = store(batch, "arrived")
+        earlier = tuple(before("reached", _REACHED).first() or (None, None))
+        latest = arrived.agg(F.max(F.unix_micros("received_at")), F.max(F.unix_micros("fetched_at"))).first()
+        reached = tuple(max((t for t in times if t is not None), default=None) for times in zip(earlier, latest))
+
+        seen = before("seen", _SEEN)
+        notices = arrived.where(F.col("line_id").isNotNull() & since("received_at", horizon(earlier))).dropDuplicates(["line_id"])
+        notices = notices.join(seen, "line_id", "left_anti").select("api_url", "received_at", "line_id", *_DETAILS)
+        answers = before("answers", _ANSWERS).unionByName(arrived.where("line_id is null").select("api_url", "fetched_at", "body", "error"))
+        paired = cut_lineage(lookups.pair_times(before("waiting", _WAITING).unionByName(notices), answers), spark, "lookup_pairs")
+
+        delay = F.unix_micros("fetched_at") - F.unix_micros("received_at")
+        found = lookups.answer_links(paired.where(delay <= wait_hours * _HOUR_US), answers)
+        events = store(lookups.link_events_from_pairs(found), "events")
+        store(events.select(F.lit("wiki-links").alias("topic"), link_event_json(events).alias("value")), "topic")
+
+        start = horizon(reached)
+        unanswered = paired.where("fetched_at is null").drop("fetched_at")
+        store(unanswered.where(since("received_at", None if start is None else start - wait_hours * _HOUR_US)), "waiting")
+        store(seen.unionByName(notices.select("line_id", "received_at")).where(since("received_at", start)), "seen")
+        store(answers.where(since("fetched_at", start)), "answers")
+        store(spark.createDataFrame([reached], _REACHED), "reached")
+
+    return process
 
 
 def run_link_event_stream(
     spark: SparkSession, notice_dir: str, response_dir: str, channels: DataFrame, out_dir: str,
     trigger_once: bool = True, interval: str = "1 minute", files_per_trigger: int = 1000,
+    wait_hours: int = 24, lateness_hours: int = 6,
 ):
     """Runs the edit job over Parquet files that land in ``notice_dir`` and ``response_dir``.
 
-    Notices are filtered as in the batch job. Each micro-batch writes its events below ``out_dir`` as
-    rows and as messages of the links topic; a repeated micro-batch replaces its own. Started again
-    with the same ``out_dir``, the job continues where it stopped.
+    Notices are filtered as in the batch job; repeated notices and responses have no effect. Each
+    micro-batch writes its events below ``out_dir`` as rows and as messages of the links topic; a
+    repeated micro-batch replaces its own. Started again with the same ``out_dir``, the job continues
+    where it stopped.
     """
     prepare_session(spark)
     files = lambda folder: spark.readStream.schema(spark.read.parquet(folder).schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
     notices = edits.job_notices(files(notice_dir), channels)
     kept = edits.human_edits(edits.article_edits(edits.parse_edit_notices(notices)))
-
-    def store(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/events/epoch={epoch}")
-        events = spark.read.parquet(f"{out_dir}/events/epoch={epoch}")
-        messages = events.select(F.lit("wiki-links").alias("topic"), link_event_json(events).alias("value"))
-        messages.write.mode("overwrite").parquet(f"{out_dir}/topic/epoch={epoch}")
-
-    events = link_event_stream(edits.edit_api_requests(kept), files(response_dir))
-    return run_stream(events.writeStream.foreachBatch(store), out_dir, trigger_once, interval)
+    stream = arrivals(edits.edit_api_requests(kept), files(response_dir))
+    return run_stream(stream.writeStream.foreachBatch(_pair_batch(spark, out_dir, wait_hours, lateness_hours)), out_dir, trigger_once, interval)
 
 
 def link_events_so_far(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -44,3 +44,14 @@ def test_any_cut_gives_the_batch_result(spark, scratch, tables, cut):
     link_pairs.run_link_event_stream(spark, f"{scratch}/notices", f"{scratch}/responses", channels, f"{scratch}/job")
     assert sorted(map(tuple, link_pairs.link_events_so_far(spark, f"{scratch}/job").collect())) == expected
     assert spark.read.parquet(f"{scratch}/job/topic").count() == len(expected)
+
+
+def test_only_what_may_still_pair_is_kept(spark, scratch, tables):
+    notices, responses, channels, _ = tables
+    notices.write.parquet(f"{scratch}/notices")
+    responses.write.parquet(f"{scratch}/responses")
+    link_pairs.run_link_event_stream(spark, f"{scratch}/notices", f"{scratch}/responses", channels, f"{scratch}/job")
+    stored = lambda name: spark.read.parquet(f"{scratch}/job/{name}/epoch=0")
+    last = F.timestamp_micros(F.lit(min(stored("reached").first())))
+    assert stored("waiting").count() and not stored("waiting").where(F.col("received_at") < last - F.expr("interval 30 hours")).count()
+    assert stored("answers").count() and not stored("answers").where(F.col("fetched_at") < last - F.expr("interval 6 hours")).count()
