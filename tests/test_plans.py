@@ -43,6 +43,13 @@ def test_plan_has_no_python_stage(spark, job):
     assert not [n for n in PYTHON_NODES if n in plan]
 
 
+@pytest.mark.parametrize("job", [wiki.job_link_events, wiki.diff_added_links], ids=lambda f: f.__name__)
+def test_bodies_are_searched_for_links_once(spark, job):
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plan = job(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_expiry_dates_compile_without_codegen_fallback(spark):
     # with the fallback off, generated code that does not compile fails the query instead of
     # silently running interpreted
