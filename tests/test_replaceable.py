@@ -1,5 +1,7 @@
 """Outputs that a later run replaces key by key; the logs and messages are made up."""
 
+from pathlib import Path
+
 import pytest
 from helpers import rows_of
 from pyspark.sql import functions as F
@@ -40,6 +42,21 @@ def test_schedule_log_of_one_run_is_replaced(spark, scratch):
     assert rows_of(feeds.read_schedule_log(spark, scratch)) == [("f", "20240301000000", "d"), ("g", "20240301000000", "c")]
 
 
+def test_a_schedule_log_is_one_file_where_spark_looks_for_it(spark, scratch):
+    keys = [("a/b: 50%41 é", "1"), ("x=[y]^{z}?*", "a\\b'c\"#\t"), ("f", ""), ("f", None), ("", "2"), (None, "2")]
+    logs = spark.createDataFrame([(*key, f"http://x.example/{n}\nb\n") for n, key in enumerate(keys)], "feed string, snapshot_id string, text string")
+    feeds.write_schedule_log(logs, f"{scratch}/logs")
+    logs.write.partitionBy("feed", "snapshot_id").text(f"{scratch}/by_spark")
+    (version,) = versions.published(f"{scratch}/logs")
+    files = list(Path(version).glob("feed=*/*/*"))
+    assert {f.parent.relative_to(version) for f in files} == {f.parent.relative_to(f"{scratch}/by_spark") for f in Path(scratch, "by_spark").glob("feed=*/*/*")}
+    assert sorted(f.read_text() for f in files) == sorted(r["text"] for r in logs.collect())
+
+    files[0].with_name("urls.txt.7.open").write_text("left by a task that was stopped")
+    read = feeds.read_schedule_log(spark, f"{scratch}/logs").where("url != 'b'")
+    assert rows_of(read) == sorted((*key, f"http://x.example/{n}") for n, key in enumerate(keys) if all(key))
+
+
 def test_refused_messages_are_kept(spark, scratch):
     def refuse_odd(topic, value):
         if int(value) % 2:
