@@ -13,7 +13,7 @@ must be in order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkharvest.operators import edits, lookups
@@ -54,10 +54,11 @@ def _pair_batch(spark: SparkSession, out_dir: str, wait_hours: int, lateness_hou
             return spark.read.parquet(f"{out_dir}/{name}/epoch={epoch}")
 
         before = lambda name, schema: before_epoch(spark, f"{out_dir}/{name}", epoch, schema)
-        arrived = store(batch, "arrived")
+        latest = Observation()  # taken while the batch is stored
+        times = [F.max(F.unix_micros("received_at")).alias("notices"), F.max(F.unix_micros("fetched_at")).alias("answers")]
+        arrived = store(batch.observe(latest, *times), "arrived")
         earlier = tuple(before("reached", _REACHED).first() or (None, None))
-        latest = arrived.agg(F.max(F.unix_micros("received_at")), F.max(F.unix_micros("fetched_at"))).first()
-        reached = tuple(max((t for t in times if t is not None), default=None) for times in zip(earlier, latest))
+        reached = tuple(max((t for t in pair if t is not None), default=None) for pair in zip(earlier, map(latest.get.get, ("notices", "answers"))))
 
         seen = before("seen", _SEEN)
         notices = arrived.where(F.col("line_id").isNotNull() & since("received_at", horizon(earlier))).dropDuplicates(["line_id"])
@@ -73,7 +74,9 @@ def _pair_batch(spark: SparkSession, out_dir: str, wait_hours: int, lateness_hou
         start = horizon(reached)
         unanswered = paired.where("fetched_at is null").drop("fetched_at")
         store(unanswered.where(since("received_at", None if start is None else start - wait_hours * _HOUR_US)), "waiting")
-        store(seen.unionByName(notices.select("line_id", "received_at")).where(since("received_at", start)), "seen")
+        # only the last hours are looked through for repeats again, not the whole batch
+        recent = seen.unionByName(arrived.where("line_id is not null").select("line_id", "received_at")).where(since("received_at", start))
+        store(recent.dropDuplicates(["line_id"]), "seen")
         store(answers.where(since("fetched_at", start)), "answers")
         store(spark.createDataFrame([reached], _REACHED), "reached")
 
